@@ -48,3 +48,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder path, unique to one run of ``job``, under the work root."""
     return f"{work_root(spark)}/flightlake/{job}/{uuid.uuid4().hex}"
+
+
+DATABASE = "flightlake"
+
+
+def ensure_database(spark: SparkSession, name: str = DATABASE) -> str:
+    """The database the loaders write to, created if absent.
+
+    A new database gets its own folder under the work root, so managed
+    tables never collide with folders left by other sessions' catalogs.
+    """
+    if not spark.catalog.databaseExists(name):
+        location = f"{work_root(spark)}/warehouse/{name}-{uuid.uuid4().hex}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+    return name
+
+
+def qualified(spark: SparkSession, table: str) -> str:
+    """``table`` inside the loaders' database."""
+    return table if "." in table else f"{ensure_database(spark)}.{table}"
