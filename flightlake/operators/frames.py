@@ -18,6 +18,12 @@ from flightlake.functions import text as X
 from flightlake.layouts import FLIGHT_KEY, OFFSET
 from flightlake.operators import ordered
 from flightlake.operators.joins import fits_broadcast
+from flightlake.session import ensure_checkpoint_dir
+
+# Columns per aggregation over the wide table.  Each chunk is its own scan
+# reading only its columns, which keeps every generated projection small
+# enough to compile; together the chunks read each column once.
+CHUNK = 50
 
 
 def frames_after(frames: DataFrame, bound: float) -> DataFrame:
@@ -29,17 +35,17 @@ def distinct_offsets(frames: DataFrame) -> DataFrame:
     return frames.select(OFFSET).distinct()
 
 
-def _row_hashes(frames: DataFrame) -> list[Column]:
-    cols = [F.col(c) for c in frames.columns]
-    # Two independent 64-bit hashes; they only choose which rows are compared
-    # in full, so a collision costs work, never a wrong answer.
-    return [F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2")]
+def _row_hash(frames: DataFrame) -> Column:
+    # The hash only chooses which rows are compared in full, so a collision
+    # costs work, never a wrong answer.
+    return F.xxhash64(*[F.col(c) for c in frames.columns]).alias("_h")
 
 
-def _duplicate_candidates(frames: DataFrame, group: list[str]) -> tuple[DataFrame, DataFrame]:
-    hashed = frames.select("*", *_row_hashes(frames))
-    keys = hashed.groupBy(*group).count().filter("count > 1").drop("count")
-    return hashed, keys
+def _materialised(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate once: a reliable checkpoint in the
+    session's checkpoint folder, which also cuts its lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def dedup_frames(frames: DataFrame) -> DataFrame:
@@ -50,8 +56,9 @@ def dedup_frames(frames: DataFrame) -> DataFrame:
     candidate keys are too many to broadcast, the whole table is made
     distinct by a full shuffle instead.
     """
-    group = [FLIGHT_KEY, "_h1", "_h2"]
-    hashed, keys = _duplicate_candidates(frames, group)
+    group = [FLIGHT_KEY, "_h"]
+    hashed = frames.select("*", _row_hash(frames))
+    keys = _materialised(hashed.groupBy(*group).count().filter("count > 1").drop("count"))
     if not fits_broadcast(keys):
         return frames.distinct()
     keys = F.broadcast(keys)
@@ -65,7 +72,7 @@ def duplicate_frames(frames: DataFrame) -> DataFrame:
     """(flight, offset) pairs delivered in more than one row, with the
     number of rows and of distinct rows among them."""
     pos = [FLIGHT_KEY, OFFSET]
-    counts = frames.groupBy(*pos).agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
+    counts = _materialised(frames.groupBy(*pos).agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1"))
     if fits_broadcast(counts):
         small = F.broadcast(counts.select(*pos))
         on = reduce(lambda a, b: a & b, [frames[c].eqNullSafe(small[c]) for c in pos])
@@ -95,22 +102,32 @@ def frame_gaps(frames: DataFrame, factor: float = 1.5, bucket_seconds: float = 6
             .select(FLIGHT_KEY, "gap_start", "gap_end", "step"))
 
 
+def _chunks(items: list, size: int = CHUNK) -> list[list]:
+    return [items[i:i + size] for i in range(0, len(items), size)]
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def channel_null_profile(frames: DataFrame) -> DataFrame:
     """Per column: rows, non-null values and text values that are '' after
-    trimming spaces (0 for numeric columns).  One aggregation pass."""
+    trimming spaces (0 for numeric columns)."""
     cols = [f for f in frames.schema.fields if f.name != FLIGHT_KEY]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(cols):
-        aggs.append(F.count(F.col(f.name)).alias(f"n{i}"))
-        if isinstance(f.dataType, T.StringType):
-            aggs.append(F.count(F.when(F.trim(F.col(f.name)) == F.lit(""), F.lit(1))).alias(f"e{i}"))
-    one = frames.agg(*aggs)
-    entries = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"n{i}").alias("non_null"),
-                        (F.col(f"e{i}") if isinstance(f.dataType, T.StringType) else F.lit(0).cast("long"))
-                        .alias("empty_text"))
-               for i, f in enumerate(cols)]
-    return one.select(F.col("_rows").alias("rows"), F.inline(F.array(*entries))).select(
-        "column_name", "rows", "non_null", "empty_text")
+    parts = []
+    for chunk in _chunks(cols):
+        aggs = [F.count(F.lit(1)).alias("_rows")]
+        entries = []
+        for i, f in enumerate(chunk):
+            aggs.append(F.count(F.col(f.name)).alias(f"n{i}"))
+            empty = F.lit(0).cast("long")
+            if isinstance(f.dataType, T.StringType):
+                aggs.append(F.count(F.when(F.trim(F.col(f.name)) == F.lit(""), F.lit(1))).alias(f"e{i}"))
+                empty = F.col(f"e{i}")
+            entries.append(F.struct(F.lit(f.name).alias("column_name"), F.col(f"n{i}").alias("non_null"),
+                                    empty.alias("empty_text")))
+        parts.append(frames.agg(*aggs).select(F.col("_rows").alias("rows"), F.inline(F.array(*entries))))
+    return _union(parts).select("column_name", "rows", "non_null", "empty_text")
 
 
 def _channel_structs(frames: DataFrame, entries: list[tuple[str, str]], with_text: bool) -> Column:
@@ -129,32 +146,44 @@ def _channel_structs(frames: DataFrame, entries: list[tuple[str, str]], with_tex
 
 def channel_numeric_stats(frames: DataFrame, entries: list[tuple[str, str]]) -> DataFrame:
     """Per named channel: count, min, max, mean and sample deviation of its
-    values read as numbers.  Values are unpivoted inside each task and
-    aggregated per channel with map-side partial aggregation."""
-    values = frames.select(F.inline(_channel_structs(frames, entries, with_text=False)))
-    stats = values.groupBy("channel").agg(
-        F.count("value_num").alias("n"), F.min("value_num").alias("min"), F.max("value_num").alias("max"),
-        F.avg("value_num").alias("mean"), F.stddev_samp("value_num").alias("stddev"))
-    # Every channel has a row, also when it never carries a number.
-    return stats.select(F.col("channel").alias("name"), "n", "min", "max", "mean", "stddev")
+    values read as numbers.
+
+    Per chunk of channels, each frame's numeric values are unpivoted inside
+    the task (nulls dropped first) and aggregated per channel with map-side
+    partial aggregation.  Channels without any number keep a row with n 0.
+    """
+    parts = []
+    for chunk in _chunks(entries):
+        arr = _channel_structs(frames, chunk, with_text=False)
+        values = frames.select(F.inline(F.filter(arr, lambda v: v["value_num"].isNotNull())))
+        parts.append(values.groupBy("channel").agg(
+            F.count("value_num").alias("n"), F.min("value_num").alias("min"), F.max("value_num").alias("max"),
+            F.avg("value_num").alias("mean"), F.stddev_samp("value_num").alias("stddev")))
+    names = frames.sparkSession.createDataFrame([(n,) for _, n in entries], "channel string")
+    stats = names.join(_union(parts), "channel", "left")
+    return stats.select(F.col("channel").alias("name"), F.coalesce("n", F.lit(0)).alias("n"),
+                        "min", "max", "mean", "stddev")
 
 
 def frames_long_format(frames: DataFrame, entries: list[tuple[str, str]]) -> DataFrame:
     """One row per frame and named channel holding a value."""
-    arr = _channel_structs(frames, entries, with_text=True)
-    present = F.filter(arr, lambda s: s["present"])
-    return frames.select(FLIGHT_KEY, OFFSET, F.inline(present)).select(
-        FLIGHT_KEY, OFFSET, "channel", "value_num", "value_text")
+    parts = []
+    for chunk in _chunks(entries):
+        present = F.filter(_channel_structs(frames, chunk, with_text=True), lambda v: v["present"])
+        parts.append(frames.select(FLIGHT_KEY, OFFSET, F.inline(present)))
+    return _union(parts).select(FLIGHT_KEY, OFFSET, "channel", "value_num", "value_text")
 
 
 def non_numeric_values(frames: DataFrame, prefix: str = "LP") -> DataFrame:
     """Text values of text channels that are not decimal numbers, counted."""
     text_cols = [f.name for f in frames.schema.fields
                  if isinstance(f.dataType, T.StringType) and f.name.upper().startswith(prefix)]
-    arr = F.array(*[F.struct(F.lit(c).alias("code"), F.col(c).alias("value")) for c in text_cols])
-    odd = F.filter(arr, lambda s: s["value"].isNotNull() & X.decimal_text(s["value"]).isNull())
-    return (frames.select(F.inline(odd))
-            .groupBy("code", "value").agg(F.count(F.lit(1)).alias("frames")))
+    parts = []
+    for chunk in _chunks(text_cols):
+        arr = F.array(*[F.struct(F.lit(c).alias("code"), F.col(c).alias("value")) for c in chunk])
+        odd = F.filter(arr, lambda v: v["value"].isNotNull() & X.decimal_text(v["value"]).isNull())
+        parts.append(frames.select(F.inline(odd)))
+    return _union(parts).groupBy("code", "value").agg(F.count(F.lit(1)).alias("frames"))
 
 
 def recording_extent(frames: DataFrame) -> DataFrame:
