@@ -190,3 +190,18 @@ def recording_extent(frames: DataFrame) -> DataFrame:
     """Per recording: frame rows and the offset range (nulls ignored)."""
     return frames.groupBy(FLIGHT_KEY).agg(
         F.count(F.lit(1)).alias("frames"), F.min(OFFSET).alias("min_offset"), F.max(OFFSET).alias("max_offset"))
+
+
+def stratified_sample(frames: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
+    """About ``fraction`` of the frames of every recording.
+
+    Each frame is kept when a hash of (recording, offset, seed) falls below
+    the fraction, so every recording contributes the same expected share,
+    the draw needs no shuffle, and a rerun (or a retried task) draws the
+    same frames.  Repeated frames share their fate.
+    """
+    if not 0.0 <= fraction <= 1.0:
+        raise ValueError("fraction must lie in [0, 1]")
+    scale = 1 << 40
+    h = F.pmod(F.xxhash64(F.col(FLIGHT_KEY), F.col(OFFSET), F.lit(int(seed))), F.lit(scale))
+    return frames.filter(h < F.lit(int(fraction * scale)))

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.layouts import ENGINE_INFO_FIELDS
+from flightlake.layouts import AIRCRAFT_TYPE_FIELDS, ENGINE_INFO_FIELDS
 from flightlake.operators import flights as fl
 from flightlake.operators import versions
 from flightlake.operators.joins import join_small
 from flightlake.operators.fleet import active_types
 from flightlake.plans import common
 from flightlake.plans.common import AIRCRAFT_TYPES_CTE, ENGINE_RECORDS_CTE, with_ctes
+from flightlake.session import qualified, run_folder
 from flightlake.sources import feeds
+from flightlake.sources.tables import save_managed_table
 
 DEFAULT_LATE_DAYS = 180
 
@@ -137,10 +139,16 @@ def airport_network_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def engine_info_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Current version per FFD_ID: the latest decode wins."""
-    recs = _records(spark, folder)
-    cur = versions.current_engine_records(recs)
-    return cur.select(*ENGINE_INFO_FIELDS, "received_at")
+    """Merge the delivered engine records into a table keyed on FFD_ID,
+    the latest decode winning; rejected lines go to a quarantine table."""
+    run = run_folder(spark, "engine_info_upsert")
+    parsed = feeds.parse_engine_info(feeds.read_table(spark, folder, "engine_info_feed"))
+    save_managed_table(feeds.rejected(parsed), qualified(spark, "engine_information_rejects"))
+    table = qualified(spark, "engine_information_current")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")  # this run merges into an empty table
+    merged = versions.merge_into_table(spark, table, run, feeds.accepted(parsed, keep=feeds.LINE_COLUMNS),
+                                       versions.merge_engine_records)
+    return merged.select(*ENGINE_INFO_FIELDS, "received_at")
 
 
 ENGINE_INFO_UPSERT_SQL = with_ctes(ENGINE_RECORDS_CTE, f"""
@@ -155,10 +163,14 @@ SELECT FFD_ID, AIRCRAFT_TYPE, CUSTOMER_ICAO_CODE, TAIL_NUMBER, ADI_FLIGHT_RECORD
 
 
 def aircraft_type_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Current row per aircraft type code: the latest validation job wins."""
+    """Merge aircraft-type rows into a table keyed on the type code, the
+    most recent validation job winning."""
+    run = run_folder(spark, "aircraft_type_merge")
+    table = qualified(spark, "aircrafttype_current")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")  # this run merges into an empty table
     types = feeds.aircraft_types(spark, folder, keep=feeds.LINE_COLUMNS)
-    from flightlake.layouts import AIRCRAFT_TYPE_FIELDS
-    return versions.current_aircraft_types(types).select(*AIRCRAFT_TYPE_FIELDS)
+    merged = versions.merge_into_table(spark, table, run, types, versions.merge_aircraft_types)
+    return merged.select(*AIRCRAFT_TYPE_FIELDS)
 
 
 AIRCRAFT_TYPE_MERGE_SQL = with_ctes(AIRCRAFT_TYPES_CTE, body="""

@@ -9,7 +9,7 @@ from flightlake.layouts import FLIGHT_KEY
 from flightlake.operators import channels
 from flightlake.operators import frames as fr
 from flightlake.plans import common
-from flightlake.plans.common import ENGINE_RECORDS_CTE, sql_decimal, with_ctes
+from flightlake.plans.common import ENGINE_RECORDS_CTE, with_ctes
 from flightlake.sources import feeds
 
 DEFAULT_AFTER = 28.0
@@ -126,5 +126,6 @@ WHERE NOT EXISTS (SELECT 1 FROM recorder_frames f WHERE f.ADI_FLIGHT_RECORD_NUMB
 GROUP BY ADI_FLIGHT_RECORD_NUMBER""")
 
 
-def _numeric_sql(col: str, dtype: str) -> str:
-    return sql_decimal(col) if dtype == "VARCHAR" else f"CAST({col} AS DOUBLE)"
+def stratified_frame_sample(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
+    """About ``fraction`` of the frames of every recording, for quick looks."""
+    return fr.stratified_sample(common.frames(spark, folder), fraction)
