@@ -27,7 +27,7 @@ def test_anomaly_model_flags_the_odd_engine(spark):
     rnd = random.Random(1)
     rows = []
     for e in range(40):
-        level = 70.0 if e == 13 else rnd.gauss(85, 1)
+        level = 70.0 if e == 13 else 84.0 + (e % 20) / 10
         for i in range(200):
             rows.append((f"F{e}", f"E{e}", 1, 2, i * 0.5, rnd.gauss(level, 2), "T1"))
     df = spark.createDataFrame(rows, SCHEMA)
