@@ -76,6 +76,13 @@ def channel_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return fr.channel_null_profile(common.frames(spark, folder))
 
 
+CHANNEL_NULL_PROFILE_SQL = """
+WITH t AS (SELECT COLUMNS(* EXCLUDE (ADI_FLIGHT_RECORD_NUMBER))::VARCHAR FROM recorder_frames),
+u AS (SELECT * FROM t UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))))
+SELECT column_name, count(*) AS rows, count(v) AS non_null, count(*) FILTER (WHERE trim(v) = '') AS empty_text
+FROM u GROUP BY column_name"""
+
+
 def channel_numeric_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per named channel: count, min, max, mean, sample deviation."""
     frames = common.frames(spark, folder)
