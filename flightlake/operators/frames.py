@@ -18,7 +18,7 @@ from flightlake.functions import text as X
 from flightlake.layouts import FLIGHT_KEY, OFFSET
 from flightlake.operators import ordered
 from flightlake.operators.joins import fits_broadcast
-from flightlake.session import ensure_checkpoint_dir
+from flightlake.session import materialise
 
 # Columns per aggregation over the wide table.  Each chunk is its own scan
 # reading only its columns, which keeps every generated projection small
@@ -41,13 +41,6 @@ def _row_hash(frames: DataFrame) -> Column:
     return F.xxhash64(*[F.col(c) for c in frames.columns]).alias("_h")
 
 
-def _materialised(df: DataFrame) -> DataFrame:
-    """Compute a small intermediate once: a reliable checkpoint in the
-    session's checkpoint folder, which also cuts its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def dedup_frames(frames: DataFrame) -> DataFrame:
     """Distinct frame rows over all columns, nulls equal, text exact.
 
@@ -58,7 +51,7 @@ def dedup_frames(frames: DataFrame) -> DataFrame:
     """
     group = [FLIGHT_KEY, "_h"]
     hashed = frames.select("*", _row_hash(frames))
-    keys = _materialised(hashed.groupBy(*group).count().filter("count > 1").drop("count"))
+    keys = materialise(hashed.groupBy(*group).count().filter("count > 1").drop("count"))
     if not fits_broadcast(keys):
         return frames.distinct()
     keys = F.broadcast(keys)
@@ -72,7 +65,7 @@ def duplicate_frames(frames: DataFrame) -> DataFrame:
     """(flight, offset) pairs delivered in more than one row, with the
     number of rows and of distinct rows among them."""
     pos = [FLIGHT_KEY, OFFSET]
-    counts = _materialised(frames.groupBy(*pos).agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1"))
+    counts = materialise(frames.groupBy(*pos).agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1"))
     if fits_broadcast(counts):
         small = F.broadcast(counts.select(*pos))
         on = reduce(lambda a, b: a & b, [frames[c].eqNullSafe(small[c]) for c in pos])
@@ -89,7 +82,8 @@ def frame_gaps(frames: DataFrame, factor: float = 1.5, bucket_seconds: float = 6
     """Gaps between neighbouring distinct offsets of a recording longer than
     ``factor`` times its usual step (the most frequent difference, ties to
     the smallest)."""
-    offs = frames.select(FLIGHT_KEY, OFFSET).filter(F.col(OFFSET).isNotNull()).distinct()
+    # The distinct offsets feed several branches; they are computed once.
+    offs = materialise(frames.select(FLIGHT_KEY, OFFSET).filter(F.col(OFFSET).isNotNull()).distinct())
     n = ordered.with_neighbours(offs, [FLIGHT_KEY], OFFSET, [], bucket_seconds)
     diffs = n.filter(F.col("next").isNotNull()).select(
         FLIGHT_KEY, F.col(OFFSET).alias("gap_start"), F.col("next.o").alias("gap_end"),

@@ -68,3 +68,11 @@ def ensure_database(spark: SparkSession, name: str = DATABASE) -> str:
 def qualified(spark: SparkSession, table: str) -> str:
     """``table`` inside the loaders' database."""
     return table if "." in table else f"{ensure_database(spark)}.{table}"
+
+
+def materialise(df):
+    """Compute an intermediate once and cut its lineage: a reliable
+    checkpoint in the session's checkpoint folder, which survives the loss
+    of executors and is read back by every later use."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
