@@ -12,16 +12,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def _bucketed(df: DataFrame, order: str, width: float) -> DataFrame:
     return df.withColumn(BUCKET, F.floor(F.col(order) / F.lit(float(width))).cast("long"))
 
@@ -74,12 +70,14 @@ def range_mean(df: DataFrame, keys: list[str], order: str, value: str, out: str,
 
     Each row is also copied into the next bucket (buckets are ``width``
     wide), so every row's range lies within its own bucket's partition.
+    The copy is generated in the same pass, so the input is read once.
     """
     if width <= 0:
         return df.withColumn(out, F.avg(value).over(Window.partitionBy(*keys, order)))
-    d = _bucketed(df, order, width).withColumn("_own", F.lit(True))
-    copy = d.withColumn(BUCKET, F.col(BUCKET) + 1).withColumn("_own", F.lit(False))
-    both = d.unionByName(copy)
+    shift = F.explode(F.array(F.lit(0), F.lit(1))).alias("_shift")
+    both = (_bucketed(df, order, width).select("*", shift)
+            .withColumn(BUCKET, F.col(BUCKET) + F.col("_shift"))
+            .withColumn("_own", F.col("_shift") == 0))
     key_sql = ", ".join(f"`{k}`" for k in [*keys, BUCKET])
     mean = F.expr(
         f"avg(`{value}`) OVER (PARTITION BY {key_sql} ORDER BY `{order}` "
