@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings these jobs are planned for: adaptive execution re-plans joins and
 # splits skewed partitions at run time; timestamps are compared in UTC.
@@ -70,6 +70,15 @@ def qualified(spark: SparkSession, table: str) -> str:
     return table if "." in table else f"{ensure_database(spark)}.{table}"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Compute ``df`` once as compressed Parquet in the shared folder and
+    read it back: later uses neither repeat the work nor depend on the
+    executors that did it."""
+    folder = run_folder(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def materialise(df):
     """Compute an intermediate once and cut its lineage: a reliable
     checkpoint in the session's checkpoint folder, which survives the loss
