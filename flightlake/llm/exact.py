@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from flightlake.session import written
 
 WHITE_SPACE = " \t\n\x0b\f\r"
-RESULT = ["keep_id", "group_size", "kept", "text_sha256"]
 
 
 def without_space(text: Column) -> Column:
@@ -27,12 +26,13 @@ def _sha256(text: Column) -> Column:
 
 def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", salts: int = 16,
                 digest: Callable[[Column], Column] = _sha256) -> DataFrame:
-    """Add keep_id, group_size, kept and text_sha256 to every document.
+    """Rows of (row, keep_id, group_size, kept, text_sha256), where ``row``
+    holds the document's own columns.
 
     Of equal texts, the row with the most characters in its original text
     stays, then the one with the smallest id.  A null text counts as empty;
     all empty texts are equal.  Rows repeated with the same id are marked
-    alike.  Input columns named like a result column are replaced by it.
+    alike.
 
     ``digest`` names a text in joins.  Texts with one digest are still told
     apart by their content.
@@ -49,23 +49,21 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     shared = written(per_digest.where("n > 1").select("digest", "texts", F.col("best.id").alias("first_id"), "n"),
                      "shared_texts")
 
-    keep = [c for c in docs.columns if c.lower() not in RESULT]
-    marked = docs.select(F.struct(*keep).alias("row"), F.col(id_column).alias("id"), text.alias("content"))
-    marked = marked.withColumn("digest", digest(F.col("content")))
+    marked = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), text.alias("content"))
+    marked = marked.withColumns({"digest": digest(F.col("content")), "text_sha256": F.sha2("content", 256)})
     alike = shared.where("texts = 1").select("digest", "first_id", "n")
     clashing = shared.where("texts > 1").select("digest")
     if clashing.isEmpty():
-        found = marked.join(alike, "digest", "left")
+        found = marked.drop("content").join(alike, "digest", "left")
     else:  # different texts with one digest: tell them apart by content
         exact = texts.join(clashing, "digest", "left_semi").select("digest", "content", F.col("best.id").alias("first_id"), "n")
         found = (marked.join(clashing, "digest", "left_anti").join(alike, "digest", "left")
                  .unionByName(marked.join(exact, ["digest", "content"])))
     keep_id = F.coalesce("first_id", "id")
-    return found.select("row.*", keep_id.alias("keep_id"), F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
-                        keep_id.eqNullSafe(F.col("id")).alias("kept"), F.sha2("content", 256).alias("text_sha256"))
+    return found.select("row", keep_id.alias("keep_id"), F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
+                        keep_id.eqNullSafe(F.col("id")).alias("kept"), "text_sha256")
 
 
 def drop_copies(docs: DataFrame, **options) -> DataFrame:
     """The documents that stay, with their own columns."""
-    row = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    return mark_copies(row, **options).where("kept").select("row.*")
+    return mark_copies(docs, **options).where("kept").select("row.*")

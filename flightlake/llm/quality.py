@@ -87,3 +87,9 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, min_words: int = 50, ma
     return with_score(stats, forest).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (F.col("score") >= keep_from)).alias("kept"), "score")
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
+    """The documents that the quality rules keep, with their own columns."""
+    kept = quality_verdicts(docs, labels, **options).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flightlake.llm import archives, exact, mixing, near, pages, pieces, quality, sharding
+from flightlake.llm import archives, exact, mixing, near, pages, pieces, quality, repeats, sharding
 from flightlake.sources.feeds import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -57,7 +57,7 @@ def document_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The document that stays for each text, and how many copies it has."""
     found = exact.mark_copies(read_table(spark, folder, "documents"))
-    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return found.select("row.doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +70,11 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document, and how many documents it is linked to."""
     return near.near_copies(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier passages, and a digest of the rest."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))

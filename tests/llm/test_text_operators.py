@@ -96,18 +96,17 @@ def test_copies_equal_a_plain_grouping(docs, rows):
     expected = {i: (min(g)[1], len(g), min(g)[1] == i, hashlib.sha256(k.encode()).hexdigest()) for k, g in groups.items() for _, i in g}
     weak = lambda c: F.substring(F.sha2(c, 256), 1, 1)  # many different texts share a digest
     for digest in (exact._sha256, weak):
-        found = exact.mark_copies(docs, digest=digest).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+        found = exact.mark_copies(docs, digest=digest).select("row.doc_id", "keep_id", "group_size", "kept", "text_sha256")
         assert {r[0]: tuple(r)[1:] for r in found.collect()} == expected
     kept = exact.drop_copies(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, e in expected.items() if e[2]}
 
 
-def test_copies_replace_clashing_columns(spark):
-    docs = spark.createDataFrame([(1, "a b", "x"), (2, "ab", "y")], "doc_id long, text string, Kept string")
-    found = {r.doc_id: r for r in exact.mark_copies(docs).collect()}
-    assert [c.lower() for c in exact.mark_copies(docs).columns].count("kept") == 1
-    assert found[1].kept is True and found[2].keep_id == 1
+def test_clashing_columns_are_left_as_they_are(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", "s"), (2, "ab", "y", "s")], "doc_id long, text string, Kept string, source string")
+    assert [tuple(r) for r in exact.drop_copies(docs).collect()] == [(1, "a b", "x", "s")]
+    assert mixing.mix(docs).columns == docs.columns
 
 
 def test_mix_meets_its_targets(docs, rows):
