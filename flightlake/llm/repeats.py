@@ -13,11 +13,12 @@ strings are first dealt out by what they contain:
 2. Runs that share only part of their windows remain.  They are cut into two
    pieces by the side on which a window reaches further past its anchor, and
    pieces meet in tasks by the KEY bytes that their windows all hold.
-3. A task interleaves the suffixes of its pieces as Burrows-Wheeler transforms
-   are merged: each round moves every suffix one byte back and puts them in
-   order by that byte alone, keeping the order of the round before.  Neighbours stay in
-   one interval while their common prefix lasts.  Of an interval that is left
-   after WINDOW rounds, the earliest start stays.
+3. Equal windows lie at the same distance from those bytes, so the pieces of a
+   task are laid one above the other and merged as positional Burrows-Wheeler
+   transforms are: column by column towards the front, the order so far is
+   refined by one more byte, and each piece's common prefix with the one above
+   it follows from the order before.  Suffixes are never compared.  Pieces whose
+   common prefix reaches WINDOW bytes form an interval; its earliest stays.
 """
 
 from __future__ import annotations
@@ -125,7 +126,7 @@ def settled_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, 100_000)
 
 
-PIECE = "key long, id long, start long, piece binary"
+PIECE = "key long, id long, start long, lead int, piece binary"
 
 
 def pieces_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,77 +150,79 @@ def pieces_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 key = at + key_at[some]
                 keys = b.hashes(key, key + KEY)
                 strings = [data[a:z] for a, z in zip(at, at + size[some] + WINDOW - 1)]
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[some]), pa.array(begin[some]),
-                                                  pa.array(strings, pa.binary())], schema=fields)
+                yield _batch({"key": keys.view(np.int64), "id": ids[some], "start": begin[some],
+                              "lead": key_at[some], "piece": strings}, fields)
 
 
-def interleave(data: np.ndarray, before: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order all suffixes by their first ``depth`` bytes.
+def refined(order: np.ndarray, common: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Refine an order of suffixes by one byte in front of them.
 
-    ``before[i]`` is the position ahead of i, going round within its string.
-    Returns the positions in order, and the number of each one's interval:
-    the positions whose common prefix is ``depth`` bytes or more.
+    ``common`` is each row's common prefix with the row above it, or -1 where
+    a group begins; rows never leave their group.
     """
-    order = np.arange(len(data), dtype=np.int32)
-    interval = np.zeros(len(data), np.int32)
-    for _ in range(depth):
-        moved = before[order]
-        byte = data[moved]
-        put = np.argsort(byte, kind="stable")
-        order, byte, interval = moved[put], byte[put], interval[put]
-        differs = np.zeros(len(data), bool)
-        differs[1:] = (interval[1:] != interval[:-1]) | (byte[1:] != byte[:-1])
-        interval = np.cumsum(differs, dtype=np.int32)
-    return order, interval
-
-
-def repeated_starts(strings: list[bytes], rounds: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """(string, offset) of every start whose next ``rounds`` bytes also start
-    at an earlier string or offset."""
-    data = np.frombuffer(b"\xff".join(strings) + b"\xff", np.uint8)  # a byte that UTF-8 never has
-    size = np.array([len(s) + 1 for s in strings])
-    begin = np.cumsum(size) - size
-    before = np.arange(-1, len(data) - 1, dtype=np.int32)
-    before[begin] = begin + size - 1
-    order, interval = interleave(data, before, rounds)
-    string = np.repeat(np.arange(len(strings)), size)
-    whole = np.arange(len(data)) - begin[string] <= size[string] - 1 - rounds
-    inside = whole[order]
-    order, interval = order[inside], interval[inside]
-    if not len(order):
-        return order, order
-    cut = np.flatnonzero(np.diff(interval, prepend=-1))
-    earliest = np.repeat(np.minimum.reduceat(order, cut), np.diff(cut, append=len(order)))
-    found = np.sort(order[order > earliest])
-    return string[found], found - begin[string[found]]
+    group = np.cumsum(common < 0)
+    key = group * 256 + byte[order]
+    put = np.argsort(key, kind="stable")
+    above, below = put[:-1], put[1:]
+    same = np.flatnonzero(key[above] == key[below])
+    # Two rows that meet now had some rows between them, which bound what they share.
+    ranges = np.stack((above[same], below[same]), 1).ravel() + 1
+    found = np.zeros(len(order), np.int64)
+    found[same + 1] = np.minimum.reduceat(np.append(common, 0), ranges)[::2] + 1 if len(same) else 0
+    found[common < 0] = -1
+    return order[put], found
+
+
+def repeated_windows(group: np.ndarray, strings: list[bytes], lead: np.ndarray, key: int = KEY,
+                     window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+    """(string, offset) of every window that an earlier string of its group has at the same place.
+
+    Strings come with their groups in order.  All strings of a group hold the
+    same ``key`` bytes, each at its own ``lead``.
+    """
+    size = np.array([len(s) for s in strings])
+    front, back = lead.max(), (size - lead).max()
+    table = np.full((front + back, len(strings)), 0xFF, np.uint8)  # a byte that UTF-8 never has
+    row = np.repeat(np.arange(len(strings)), size)
+    column = ragged(front - lead, size)
+    table[column, row] = np.frombuffer(b"".join(strings), np.uint8)
+    order, common = np.arange(len(strings)), np.zeros(len(strings), np.int64)
+    common[np.flatnonzero(np.diff(group, prepend=group[0] - 1))] = -1
+    found = []
+    for at in range(front + back - 1, -1, -1):
+        if front <= at < front + key:  # the same byte in all rows of a group
+            common[common >= 0] += 1
+        else:
+            order, common = refined(order, common, table[at])
+        alike = common >= window
+        if alike.any():
+            first = np.flatnonzero(~alike)
+            earliest = np.repeat(np.minimum.reduceat(order, first), np.diff(first, append=len(order)))
+            later = order[order > earliest]
+            later = later[(at >= front - lead[later]) & (at + window <= front - lead[later] + size[later])]
+            found.append((later, at - front + lead[later]))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (row[:0], row[:0])
 
 
 SPAN = "id long, start long, windows int"
 
 
-def repeated_pieces(batches: Iterator[pa.RecordBatch], limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """The repeated windows of pieces.  Pieces with other keys have no window
-    in common, so keys are taken together up to ``limit`` bytes."""
+def repeated_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The repeated windows of pieces, among those with the same key."""
     parts = [b for b in batches if len(b)]
     if not parts:
         return
     table = pa.Table.from_batches(parts)
-    key, ids, start = (table.column(k).to_numpy() for k in range(3))
+    key, ids, start, lead = (table.column(k).to_numpy() for k in range(4))
     order = np.lexsort((start, ids, key))
-    _, at, counts = np.unique(key[order], return_index=True, return_counts=True)
-    column, fields = table.column(3), _schema(SPAN)
-    held: list[int] = []
-    groups = [order[a : a + n] for a, n in zip(at, counts) if n > 1]
-    for k, group in enumerate(groups):
-        held.extend(group)
-        if len(held) * 2 * WINDOW < limit and k + 1 < len(groups):
-            continue
-        rows = np.array(held)
-        rows = rows[np.lexsort((start[rows], ids[rows]))]
-        string, offset = repeated_starts(column.take(pa.array(rows)).to_pylist())
-        rows = rows[string]
-        yield _batch({"id": ids[rows], "start": start[rows] + offset, "windows": np.ones(len(rows), np.int32)}, fields)
-        held = []
+    _, group, counts = np.unique(key[order], return_inverse=True, return_counts=True)
+    shared = counts[group] > 1
+    rows, group = order[shared], group[shared]
+    if not len(rows):
+        return
+    string, offset = repeated_windows(group, table.column(4).take(pa.array(rows)).to_pylist(), lead[rows].astype(np.int64))
+    rows, fields = rows[string], _schema(SPAN)
+    yield _batch({"id": ids[rows], "start": start[rows] + offset, "windows": np.ones(len(rows), np.int32)}, fields)
 
 
 def without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
+
 from corpus_rows import SCHEMA, documents
-from flightlake.llm.repeats import WINDOW, remove_repeats, repeated_starts
+from flightlake.llm.repeats import WINDOW, remove_repeats, repeated_windows
 
 
 def plain_spans(rows):
@@ -33,15 +35,23 @@ def test_spans_equal_a_plain_search(spark):
     assert {x.doc_id: (x.n_bytes, [tuple(s) for s in x.spans], bytes(x.kept)) for x in found} == plain_spans(rows)
 
 
-def test_interleaved_suffixes_give_repeated_starts():
-    strings = [b"abcabcab", b"xbcab", b"", b"bcabq", b"bc"]
-    seen, expected = set(), []
+def test_aligned_strings_give_repeated_windows():
+    r = random.Random(3)
+    strings, lead, group = [], [], []
+    for k in range(300):
+        before, after = r.randrange(4), r.randrange(4)
+        strings.append(bytes(r.choice(b"xy") for _ in range(before)) + b"key%d" % (k // 60) + bytes(r.choice(b"xy") for _ in range(after)))
+        lead.append(before)
+        group.append(k // 60)
+    seen, expected = set(), set()
     for k, s in enumerate(strings):
-        for p in range(len(s) - 3):
-            if s[p : p + 4] in seen:
-                expected.append((k, p))
-            seen.add(s[p : p + 4])
-    assert list(zip(*(x.tolist() for x in repeated_starts(strings, 4)))) == expected
+        for p in range(len(s) - 5):
+            at = (group[k], p - lead[k], s[p : p + 6])
+            if at in seen:
+                expected.add((k, p))
+            seen.add(at)
+    found = repeated_windows(np.array(group), strings, np.array(lead), key=4, window=6)
+    assert set(zip(*(x.tolist() for x in found))) == expected and expected
 
 
 def test_no_documents(spark):
