@@ -21,15 +21,16 @@ from flightlake.operators.joins import join_small
 FRAME_FLIGHT = "_frame_flight"
 
 
-def dictionary_entries(dictionary: DataFrame, max_rows: int = 100_000) -> list[tuple[str, str]]:
+def dictionary_entries(dictionary: DataFrame, layout_columns: list[str]) -> list[tuple[str, str]]:
     """(code, name) pairs in ordinal order.
 
-    The dictionary describes columns, so its size is bounded by the width of
-    the layout; anything larger is refused rather than pulled to the driver.
+    The dictionary is checked first, and one with problems stops the job.  A
+    sound one has a row per layout column at most, so it fits the driver.
     """
-    rows = dictionary.select("code", "name", "ordinal").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError("channel dictionary is larger than any recorder layout")
+    problem = dictionary_problems(dictionary, layout_columns).first()
+    if problem is not None:
+        raise ValueError(f"channel dictionary: {problem['problem']} for {problem['code']!r} named {problem['name']!r}")
+    rows = dictionary.select("code", "name", "ordinal").collect()
     rows.sort(key=lambda r: (r["ordinal"] is None, r["ordinal"]))
     return [(r["code"], r["name"]) for r in rows]
 
@@ -91,7 +92,7 @@ def named_channel_columns(frames: DataFrame, entries: list[tuple[str, str]]) ->
 
 def name_channels(frames: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Frames with the dictionary's channels, renamed, in dictionary order."""
-    entries = dictionary_entries(dictionary)
+    entries = dictionary_entries(dictionary, frames.columns)
     return frames.select(F.col(FLIGHT_KEY), *named_channel_columns(frames, entries))
 
 
@@ -138,7 +139,7 @@ def join_configurations(frames: DataFrame, configurations: DataFrame) -> DataFra
 def engine_timeseries(frames: DataFrame, configurations: DataFrame, dictionary: DataFrame,
                       routes: dict[tuple[int, int], str] = N1_ROUTES) -> DataFrame:
     """The main query: configuration columns, named channels, then N1."""
-    entries = dictionary_entries(dictionary)
+    entries = dictionary_entries(dictionary, frames.columns)
     channels = named_channel_columns(frames, entries)
     routed = {_resolve(frames, c) for c in routes.values()}
     named = {_resolve(frames, c) for c, _ in entries}

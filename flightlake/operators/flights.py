@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from flightlake.functions import text as X
 from flightlake.layouts import FLIGHT_KEY, OFFSET
-from flightlake.session import ensure_checkpoint_dir
+from flightlake.operators.graph import connected_components
+from flightlake.session import written
 
 NO_AIRPORT = ("", "UNKN")
 
@@ -125,40 +126,15 @@ def rotation_chains(records: DataFrame) -> DataFrame:
                           (F.col("_n") - F.col("_s._n") + 1).cast("int").alias("chain_position"))
 
 
-def airport_components(records: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of the airport graph (flights link airports).
-
-    Labels propagate as the smallest airport reachable so far, with
-    pointer jumping (each node also takes its label's label), until no
-    label changes.  Every round is a join and an aggregation over the
-    edges; the lineage is cut with a checkpoint each round.
-    """
-    ensure_checkpoint_dir(records.sparkSession)
+def airport_components(records: DataFrame) -> DataFrame:
+    """Connected components of the airport graph (flights link airports),
+    named by their smallest airport."""
     dep, dst = F.col("AIRPORT_DEPART"), F.col("AIRPORT_DESTINATION")
     links = records.filter(_airport_known(dep) & _airport_known(dst)).select(dep.alias("a"), dst.alias("b"))
-    edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    nodes = (records.select(F.explode(F.array(dep, dst)).alias("node"))
-             .filter(_airport_known(F.col("node"))).distinct())
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        # Smallest label among a node's neighbours and its own.
-        nb = (edges.join(labels.withColumnRenamed("node", "b"), "b")
-              .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("nl")))
-        step = (labels.join(nb, "node", "left")
-                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        # Pointer jumping: take the label of the label.
-        jump = (step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left")
-                .select(F.col("s.node").alias("node"),
-                        F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")))
-        new = jump.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("size"))
-    return labels.select(F.col("node").alias("airport"), F.col("label").alias("component")) \
-        .join(sizes, "component").select("airport", "component", "size")
+    seen = records.select(F.explode(F.array(dep, dst)).alias("a")).filter(_airport_known(F.col("a")))
+    found = written(connected_components(links.union(seen.select("a", F.col("a").alias("b"))).distinct()), "airport_networks")
+    sizes = found.groupBy("component").agg(F.count("*").alias("size"))
+    return found.join(sizes, "component").select(F.col("node").alias("airport"), "component", "size")
 
 
 def frames_extent(frames: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Frame-table operators: filters, duplicates, gaps and channel profiles.
 
 The frame table is very wide (over a thousand columns), so these plans
-avoid shuffling whole rows: duplicates are found with narrow row hashes and
-only the few candidate rows are compared at full width; per-column profiles
-are single aggregations whose partial results are one row per task.
+shuffle whole rows only where the result needs them, and profiles read at full
+cost only the channels that hold values.
 """
 
 from __future__ import annotations
@@ -35,30 +34,9 @@ def distinct_offsets(frames: DataFrame) -> DataFrame:
     return frames.select(OFFSET).distinct()
 
 
-def _row_hash(frames: DataFrame) -> Column:
-    # The hash only chooses which rows are compared in full, so a collision
-    # costs work, never a wrong answer.
-    return F.xxhash64(*[F.col(c) for c in frames.columns]).alias("_h")
-
-
 def dedup_frames(frames: DataFrame) -> DataFrame:
-    """Distinct frame rows over all columns, nulls equal, text exact.
-
-    Rows whose narrow (flight, row hash) key is unique pass straight
-    through; only rows sharing a key are compared at full width.  When the
-    candidate keys are too many to broadcast, the whole table is made
-    distinct by a full shuffle instead.
-    """
-    group = [FLIGHT_KEY, "_h"]
-    hashed = frames.select("*", _row_hash(frames))
-    keys = materialise(hashed.groupBy(*group).count().filter("count > 1").drop("count"))
-    if not fits_broadcast(keys):
-        return frames.distinct()
-    keys = F.broadcast(keys)
-    on = reduce(lambda a, b: a & b, [hashed[c].eqNullSafe(keys[c]) for c in group])
-    singles = hashed.join(keys, on, "left_anti").select(*frames.columns)
-    repeated = hashed.join(keys, on, "left_semi").select(*frames.columns).distinct()
-    return singles.unionByName(repeated)
+    """Distinct frame rows over all columns, nulls equal, text exact."""
+    return frames.distinct()
 
 
 def duplicate_frames(frames: DataFrame) -> DataFrame:
@@ -104,24 +82,25 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def value_counts(frames: DataFrame, names: list[str]) -> dict[str, int]:
+    """How many rows hold a value in each column: one number per column, from one scan."""
+    return frames.agg(*[F.count(c).alias(c) for c in names]).first().asDict() if names else {}
+
+
 def channel_null_profile(frames: DataFrame) -> DataFrame:
     """Per column: rows, non-null values and text values that are '' after
-    trimming spaces (0 for numeric columns)."""
-    cols = [f for f in frames.schema.fields if f.name != FLIGHT_KEY]
-    parts = []
-    for chunk in _chunks(cols):
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        entries = []
-        for i, f in enumerate(chunk):
-            aggs.append(F.count(F.col(f.name)).alias(f"n{i}"))
-            empty = F.lit(0).cast("long")
-            if isinstance(f.dataType, T.StringType):
-                aggs.append(F.count(F.when(F.trim(F.col(f.name)) == F.lit(""), F.lit(1))).alias(f"e{i}"))
-                empty = F.col(f"e{i}")
-            entries.append(F.struct(F.lit(f.name).alias("column_name"), F.col(f"n{i}").alias("non_null"),
-                                    empty.alias("empty_text")))
-        parts.append(frames.agg(*aggs).select(F.col("_rows").alias("rows"), F.inline(F.array(*entries))))
-    return _union(parts).select("column_name", "rows", "non_null", "empty_text")
+    trimming spaces (0 for numeric columns).
+
+    Only text columns that hold values are searched for empty text.
+    """
+    names = [f.name for f in frames.schema.fields if f.name != FLIGHT_KEY]
+    held, rows = value_counts(frames, names), frames.count()
+    texts = [f.name for f in frames.schema.fields if held.get(f.name) and isinstance(f.dataType, T.StringType)]
+    empty: dict[str, int] = {}
+    for chunk in _chunks(texts):
+        empty |= frames.agg(*[F.count(F.when(F.trim(c) == "", 1)).alias(c) for c in chunk]).first().asDict()
+    return frames.sparkSession.createDataFrame(
+        [(c, rows, held[c], empty.get(c, 0)) for c in names], "column_name string, rows long, non_null long, empty_text long")
 
 
 def _channel_structs(frames: DataFrame, entries: list[tuple[str, str]], with_text: bool) -> Column:
@@ -138,6 +117,12 @@ def _channel_structs(frames: DataFrame, entries: list[tuple[str, str]], with_tex
     return F.array(*items)
 
 
+def _with_values(frames: DataFrame, entries: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The (code, name) pairs whose channels hold any value."""
+    held = {c.upper() for c, n in value_counts(frames, sorted({code for code, _ in entries})).items() if n}
+    return [e for e in entries if e[0].upper() in held]
+
+
 def channel_numeric_stats(frames: DataFrame, entries: list[tuple[str, str]]) -> DataFrame:
     """Per named channel: count, min, max, mean and sample deviation of its
     values read as numbers.
@@ -146,6 +131,11 @@ def channel_numeric_stats(frames: DataFrame, entries: list[tuple[str, str]]) ->
     the task (nulls dropped first) and aggregated per channel with map-side
     partial aggregation.  Channels without any number keep a row with n 0.
     """
+    names = frames.sparkSession.createDataFrame([(n,) for _, n in entries], "channel string")
+    entries = _with_values(frames, entries)
+    if not entries:
+        return names.select(F.col("channel").alias("name"), F.lit(0).cast("long").alias("n"),
+                            *[F.lit(None).cast("double").alias(c) for c in ("min", "max", "mean", "stddev")])
     parts = []
     for chunk in _chunks(entries):
         arr = _channel_structs(frames, chunk, with_text=False)
@@ -153,7 +143,6 @@ def channel_numeric_stats(frames: DataFrame, entries: list[tuple[str, str]]) ->
         parts.append(values.groupBy("channel").agg(
             F.count("value_num").alias("n"), F.min("value_num").alias("min"), F.max("value_num").alias("max"),
             F.avg("value_num").alias("mean"), F.stddev_samp("value_num").alias("stddev")))
-    names = frames.sparkSession.createDataFrame([(n,) for _, n in entries], "channel string")
     stats = names.join(_union(parts), "channel", "left")
     return stats.select(F.col("channel").alias("name"), F.coalesce("n", F.lit(0)).alias("n"),
                         "min", "max", "mean", "stddev")

@@ -53,8 +53,8 @@ def merge_into_table(spark: SparkSession, table: str, root: str, incoming: DataF
 
     ``merge(current_or_none, incoming)`` returns the new content.  The new
     content is written to a fresh version folder under ``root`` and the
-    table is re-registered over it, so readers never see a half-written
-    table and a failed run leaves the previous version in place.
+    table is then pointed at it.  So readers always find a whole table, and a
+    failed run leaves the previous version in place.
     """
     import uuid
 
@@ -62,8 +62,11 @@ def merge_into_table(spark: SparkSession, table: str, root: str, incoming: DataF
     merged = merge(current, incoming)
     folder = f"{root.rstrip('/')}/version={uuid.uuid4().hex}"
     merged.write.mode("errorifexists").parquet(folder)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=folder, source="parquet")
+    if current is None:
+        spark.catalog.createTable(table, path=folder, source="parquet")
+    else:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
     return spark.table(table)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,14 +140,18 @@ def airport_network_components(spark: SparkSession, folder: str) -> DataFrame:
     return fl.airport_components(feeds.engine_records(spark, folder))
 
 
+def _table_of_feed(spark: SparkSession, name: str, folder: str) -> str:
+    """The merged table of the feed in ``folder``: later deliveries there update it."""
+    return qualified(spark, f"{name}_{zlib.crc32(folder.rstrip('/').encode()):08x}")
+
+
 def engine_info_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the delivered engine records into a table keyed on FFD_ID,
     the latest decode winning; rejected lines go to a quarantine table."""
     run = run_folder(spark, "engine_info_upsert")
     parsed = feeds.parse_engine_info(feeds.read_table(spark, folder, "engine_info_feed"))
     save_managed_table(feeds.rejected(parsed), qualified(spark, "engine_information_rejects"))
-    table = qualified(spark, "engine_information_current")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")  # this run merges into an empty table
+    table = _table_of_feed(spark, "engine_information_current", folder)
     merged = versions.merge_into_table(spark, table, run, feeds.accepted(parsed, keep=feeds.LINE_COLUMNS),
                                        versions.merge_engine_records)
     return merged.select(*ENGINE_INFO_FIELDS, "received_at")
@@ -166,8 +172,7 @@ def aircraft_type_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge aircraft-type rows into a table keyed on the type code, the
     most recent validation job winning."""
     run = run_folder(spark, "aircraft_type_merge")
-    table = qualified(spark, "aircrafttype_current")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")  # this run merges into an empty table
+    table = _table_of_feed(spark, "aircrafttype_current", folder)
     types = feeds.aircraft_types(spark, folder, keep=feeds.LINE_COLUMNS)
     merged = versions.merge_into_table(spark, table, run, types, versions.merge_aircraft_types)
     return merged.select(*AIRCRAFT_TYPE_FIELDS)

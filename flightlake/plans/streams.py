@@ -1,8 +1,8 @@
 """Streaming and incremental jobs run over a folder of Parquet tables.
 
-Each function starts a job with a new checkpoint and output folder under
-the session's work folder, lets it process every delivered file, and
-returns the job's final result.
+Each function lets a job process every delivered file and returns its final
+result.  Progress and output lie in the folder ``run``: a call with the folder
+of an earlier one resumes it.  Without one, a new folder is used.
 """
 
 from __future__ import annotations
@@ -19,35 +19,35 @@ def _table(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def engine_info_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def engine_info_stream_ingest(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Engine record lines ingested as a stream, re-deliveries dropped."""
-    run = run_folder(spark, "engine_info_stream")
+    run = run or run_folder(spark, "engine_info_stream")
     return jobs.ingest_engine_records(spark, _table(folder, "engine_info_feed"), f"{run}/records",
                                       f"{run}/quarantine", f"{run}/checkpoint")
 
 
-def arrivals_per_day_stream(spark: SparkSession, folder: str) -> DataFrame:
+def arrivals_per_day_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Per arrival day: engine record lines received, accepted and late."""
-    run = run_folder(spark, "arrivals_per_day")
+    run = run or run_folder(spark, "arrivals_per_day")
     return jobs.arrivals_per_day(spark, _table(folder, "engine_info_feed"), f"{run}/partials", f"{run}/checkpoint")
 
 
-def n1_minute_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
+def n1_minute_windows_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Per engine, mean N1 in one-minute event-time windows, from a frame stream."""
-    run = run_folder(spark, "n1_minute_windows")
+    run = run or run_folder(spark, "n1_minute_windows")
     return jobs.n1_minute_windows(spark, _table(folder, "recorder_frames"), common.configurations(spark, folder),
                                   f"{run}/partials", f"{run}/checkpoint")
 
 
-def recorder_frames_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+def recorder_frames_incremental_load(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Delivered frames appended to the external frame table in batches."""
-    run = run_folder(spark, "frames_incremental")
+    run = run or run_folder(spark, "frames_incremental")
     return jobs.append_frames(spark, _table(folder, "recorder_frames"), f"{run}/table", f"{run}/checkpoint",
                               qualified(spark, FRAME_TABLE))
 
 
-def legacy_csv_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+def legacy_csv_incremental_load(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Legacy frame lines loaded into the decimal frame table once per line."""
-    run = run_folder(spark, "legacy_incremental")
+    run = run or run_folder(spark, "legacy_incremental")
     return jobs.append_legacy_frames(spark, _table(folder, "legacy_frame_lines"), f"{run}/table",
                                      f"{run}/checkpoint")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlake.layouts import FLIGHT_KEY
 from flightlake.operators import channels
 from flightlake.plans import common
 from flightlake.plans.common import (
@@ -42,5 +41,4 @@ def name_channels(spark: SparkSession, folder: str) -> DataFrame:
 def channel_dictionary_check(spark: SparkSession, folder: str) -> DataFrame:
     """Problems of the channel dictionary against the recorder layout."""
     frames = common.frames(spark, folder)
-    layout = [c for c in frames.columns if c != FLIGHT_KEY]
-    return channels.dictionary_problems(common.dictionary(spark, folder), layout)
+    return channels.dictionary_problems(common.dictionary(spark, folder), frames.columns)

@@ -2,12 +2,13 @@
 
 Jobs that write intermediate folders, stream checkpoints or lineage
 checkpoints put them under the folder the cluster names in
-``spark.checkpoint.dir``.  Only when a session has none (a laptop, a test)
-is a private folder created and set.
+``spark.checkpoint.dir``.  Only a session on one machine (a laptop, a test)
+may have none; a private folder is then created and set.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -34,6 +35,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="flightlake-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -42,15 +42,13 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """All batches written so far (with their batch id), or no rows."""
+    whole = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
     try:
-        return spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])) \
-            .parquet(folder)
-    except AnalysisException:
-        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
-
-
-def earlier_batches(spark: SparkSession, folder: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    return read_batches(spark, folder, schema).filter(F.col(BATCH) < F.lit(batch_id))
+        return spark.read.schema(whole).parquet(folder)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], whole)
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, handle, name: str | None = None) -> None:

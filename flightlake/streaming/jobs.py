@@ -9,8 +9,6 @@ contributes to a later batch's partial and is still counted.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +18,7 @@ from flightlake.layouts import ENGINE_INFO_FIELDS, ENGINE_KEY, N1, OFFSET
 from flightlake.operators import channels
 from flightlake.sources import feeds, legacy
 from flightlake.sources.tables import register_parquet_table
-from flightlake.streaming.batches import BATCH, earlier_batches, read_batches, read_stream, run_until_caught_up, write_batch
+from flightlake.streaming.batches import BATCH, read_batches, read_stream, run_until_caught_up, write_batch
 
 RECORD_SCHEMA = T.StructType([*(T.StructField(c, T.StringType()) for c in ENGINE_INFO_FIELDS),
                               T.StructField("first_received_at", T.TimestampType())])
@@ -29,18 +27,15 @@ REJECT_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.St
                               T.StructField(feeds.REASON, T.StringType())])
 
 
-def _null_safe(a: DataFrame, b: DataFrame, cols) -> F.Column:
-    return reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in cols])
-
-
 def ingest_engine_records(spark: SparkSession, source: str, records: str, quarantine: str, checkpoint: str,
                           max_files: int | None = None) -> DataFrame:
     """Stream engine record lines into a record table without duplicates.
 
     A record is its 13 text values; a re-delivered line adds nothing, a
-    re-decoded record is a new row.  Each batch appends only records that
-    no earlier batch holds, with the earliest arrival of the batch's copies;
-    rejected lines go to the quarantine folder.  Returns the record table.
+    re-decoded record is a new row.  Each batch is written as it comes, without
+    reading earlier ones; the copies are merged when the records are read, so
+    the earliest arrival counts even if it was delivered last.  Rejected lines
+    go to the quarantine folder.  Returns the records.
     """
     stream = read_stream(spark, source, spark.read.parquet(source).schema, max_files)
 
@@ -49,12 +44,11 @@ def ingest_engine_records(spark: SparkSession, source: str, records: str, quaran
         write_batch(feeds.rejected(parsed).select(*REJECT_SCHEMA.fieldNames()), quarantine, batch_id)
         new = (feeds.accepted(parsed, keep=("received_at",)).groupBy(*ENGINE_INFO_FIELDS)
                .agg(F.min("received_at").alias("first_received_at")))
-        seen = earlier_batches(spark, records, RECORD_SCHEMA, batch_id)
-        fresh = new.join(seen, _null_safe(new, seen, ENGINE_INFO_FIELDS), "left_anti")
-        write_batch(fresh, records, batch_id)
+        write_batch(new, records, batch_id)
 
     run_until_caught_up(stream, checkpoint, handle)
-    return read_batches(spark, records, RECORD_SCHEMA).drop(BATCH)
+    return (read_batches(spark, records, RECORD_SCHEMA).groupBy(*ENGINE_INFO_FIELDS)
+            .agg(F.min("first_received_at").alias("first_received_at")))
 
 
 ARRIVAL_SCHEMA = T.StructType([T.StructField("arrival_date", T.DateType()), T.StructField("lines", T.LongType()),
@@ -141,9 +135,7 @@ def append_legacy_frames(spark: SparkSession, source: str, table_folder: str, ch
     key = ["source_file", "line_no"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = legacy.frame_rows(batch).dropDuplicates(key)
-        seen = earlier_batches(spark, table_folder, LEGACY_SCHEMA, batch_id).select(*key)
-        write_batch(rows.join(seen, _null_safe(rows, seen, key), "left_anti"), table_folder, batch_id)
+        write_batch(legacy.frame_rows(batch).dropDuplicates(key), table_folder, batch_id)
 
     run_until_caught_up(stream, checkpoint, handle)
-    return read_batches(spark, table_folder, LEGACY_SCHEMA).drop(BATCH)
+    return read_batches(spark, table_folder, LEGACY_SCHEMA).drop(BATCH).dropDuplicates(key)

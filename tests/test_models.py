@@ -51,4 +51,3 @@ def test_profile_clusters_separate_shapes(spark):
     rising = {got[f"E{e}"] for e in range(0, 24, 2)}
     falling = {got[f"E{e}"] for e in range(1, 24, 2)}
     assert len(rising) == 1 and len(falling) == 1 and rising != falling
-    assert F is not None

@@ -175,4 +175,3 @@ def test_engine_split_needs_two_positions(spark):
                                      "engine_pos_count int, FRAME_OFFSET double, N1 double")
     r = engine_n1.engine_split(n1).first()
     assert (r["frames_compared"], r["max_spread"], r["avg_spread"]) == (1, 3.0, 3.0)
-    assert F is not None

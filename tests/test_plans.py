@@ -20,16 +20,16 @@ def test_n1_timeseries_plan(spark, data_dir):
 
 def test_broadcast_bound_is_respected(spark, data_dir):
     # Over the bound the side is not broadcast; Spark's own estimate-based
-    # broadcast is switched off so only the counted bound decides.
+    # broadcast is switched off so only the measured bound decides.
     auto = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("flightlake.broadcastRowLimit", "1")
+    spark.conf.set("flightlake.broadcastBytes", "1")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = timeseries.engine_n1_timeseries(spark, f"{data_dir}/sf0.001")
         plan = _plan(df)
         rows = df.count()
     finally:
-        spark.conf.unset("flightlake.broadcastRowLimit")
+        spark.conf.unset("flightlake.broadcastBytes")
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", auto)
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
     assert rows == timeseries.engine_n1_timeseries(spark, f"{data_dir}/sf0.001").count()

@@ -1,6 +1,5 @@
 """Streaming jobs across batches and restarts, and file round trips."""
 
-import datetime as dt
 import os
 
 import pytest
@@ -116,4 +115,3 @@ def test_upsert_is_idempotent_and_order_free(spark, data_dir):
     assert same_rows(once.collect(), split.collect())
     assert same_rows(once.collect(), twice.collect())
     assert once.count() == recs.select("FFD_ID").distinct().count()
-    assert dt is not None
