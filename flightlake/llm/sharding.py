@@ -9,8 +9,10 @@ shard permutes what it gets.
 
 from __future__ import annotations
 
+import json
 import math
 import random
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -88,18 +90,13 @@ def shard_rows(docs: DataFrame, shards: int = 8, seed: int = 17, id_column: str
         (F.spark_partition_id() % PARTS).alias("part"), F.rand(seed).alias("first_draw"), F.rand(seed + 1).alias("second_draw")),
         "shard_rows")
     sizes = rows.groupBy("part").count().orderBy("part").collect()
-    spark = docs.sparkSession
-    bounds = []
-    for part, counts in zip(sizes, dealt_counts([r["count"] for r in sizes], shards, seed)):
-        upto = 0
-        for shard, n in enumerate(counts):
-            bounds.append((part["part"], shard, upto, upto + n))
-            upto += n
-    dealt = spark.createDataFrame(bounds, "part int, shard int, low long, high long").where("low < high")
-    dealt = dealt.groupBy("part").agg(F.sort_array(F.collect_list(F.struct("high", "shard"))).alias("bounds"))
+    counts = dealt_counts([r["count"] for r in sizes], shards, seed)
+    bounds = json.dumps([{"part": r["part"], "upto": list(accumulate(row))} for r, row in zip(sizes, counts)])
+    dealt = (docs.sparkSession.range(1)
+             .select(F.inline(F.from_json(F.lit(bounds), "array<struct<part: int, upto: array<long>>>"))))
 
     place = F.row_number().over(Window.partitionBy("part").orderBy("first_draw", "id")) - 1
-    found = F.filter("bounds", lambda x: x["high"] > F.col("place"))[0]["shard"]
+    found = F.size(F.filter("upto", lambda end: end <= F.col("place")))
     # A shard is permuted in ranges of its second draw, so that no task needs a whole shard.
     sent = (rows.withColumn("place", place).join(F.broadcast(dealt), "part")
             .select("id", "size", "text_crc32", "second_draw", found.alias("shard"),
