@@ -258,7 +258,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     begin or end within a character.  Document ids must be distinct.
     """
     sent = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    found = written(sent.mapInArrow(document_runs, RUN).repartition("anchor").mapInArrow(settled_runs, RUN), "runs")
+    # Settled runs need no others, so a passage in very many documents does not gather in one task.
+    place = F.when(F.col("kind") == SETTLED, F.xxhash64("id", "start")).otherwise(F.col("anchor"))
+    found = written(sent.mapInArrow(document_runs, RUN).repartition(place).mapInArrow(settled_runs, RUN), "runs")
     lists = lambda *names: [F.collect_list(n).alias(n) for n in names]
     open_runs = found.where(F.col("kind") == FIRST).groupBy("id").agg(*lists("start", "windows", "lead"))
     cut = sent.join(open_runs, "id").select("id", "text", "start", "windows", "lead").mapInArrow(pieces_of_runs, PIECE)
