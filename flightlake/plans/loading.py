@@ -191,9 +191,7 @@ def load_legacy_frames_inferred(spark: SparkSession, folder: str) -> DataFrame:
     lines = feeds.read_table(spark, folder, "legacy_frame_lines")
     run = run_folder(spark, "legacy_inferred")
     legacy.write_files(lines, f"{run}/files")
-    inferred = (spark.read.option("header", "true").option("inferSchema", "true")
-                .option("recursiveFileLookup", "true").csv(f"{run}/files"))
-    inferred.write.mode("errorifexists").parquet(f"{run}/parquet")
+    legacy.read_inferred(spark, f"{run}/files").write.mode("errorifexists").parquet(f"{run}/parquet")
     spark.read.parquet(f"{run}/parquet").createOrReplaceTempView("legacy_engine_ts_parquet")
     name = qualified(spark, LEGACY_INFERRED_TABLE)
     spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -13,6 +13,7 @@ from flightlake.plans import common
 from flightlake.session import qualified, run_folder
 from flightlake.sources.recorder import FRAME_TABLE
 from flightlake.streaming import jobs
+from flightlake.streaming.batches import register_batches
 
 
 def _table(folder: str, name: str) -> str:
@@ -20,10 +21,17 @@ def _table(folder: str, name: str) -> str:
 
 
 def engine_info_stream_ingest(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
-    """Engine record lines ingested as a stream, re-deliveries dropped."""
+    """Engine record lines ingested as a stream, re-deliveries dropped.
+
+    The tables ``engine_record_arrivals`` (each batch's records) and
+    ``engine_record_rejects`` grow with every call on the same ``run``.
+    """
     run = run or run_folder(spark, "engine_info_stream")
-    return jobs.ingest_engine_records(spark, _table(folder, "engine_info_feed"), f"{run}/records",
-                                      f"{run}/quarantine", f"{run}/checkpoint")
+    records = jobs.ingest_engine_records(spark, _table(folder, "engine_info_feed"), f"{run}/records",
+                                         f"{run}/quarantine", f"{run}/checkpoint")
+    register_batches(spark, qualified(spark, "engine_record_arrivals"), f"{run}/records", jobs.RECORD_SCHEMA)
+    register_batches(spark, qualified(spark, "engine_record_rejects"), f"{run}/quarantine", jobs.REJECT_SCHEMA)
+    return records
 
 
 def arrivals_per_day_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
@@ -47,7 +55,9 @@ def recorder_frames_incremental_load(spark: SparkSession, folder: str, run: str
 
 
 def legacy_csv_incremental_load(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
-    """Legacy frame lines loaded into the decimal frame table once per line."""
+    """Legacy frame lines loaded once per line; the table ``legacy_frame_arrivals`` holds each batch's frames."""
     run = run or run_folder(spark, "legacy_incremental")
-    return jobs.append_legacy_frames(spark, _table(folder, "legacy_frame_lines"), f"{run}/table",
-                                     f"{run}/checkpoint")
+    frames = jobs.append_legacy_frames(spark, _table(folder, "legacy_frame_lines"), f"{run}/table",
+                                       f"{run}/checkpoint")
+    register_batches(spark, qualified(spark, "legacy_frame_arrivals"), f"{run}/table", jobs.LEGACY_SCHEMA)
+    return frames

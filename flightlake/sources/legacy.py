@@ -8,7 +8,7 @@ half away from zero to a whole number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,3 +67,10 @@ def write_files(lines: DataFrame, folder: str) -> None:
     file, lines in order, so file readers see the files as delivered."""
     (clean_lines(lines).repartition("source_file").sortWithinPartitions("source_file", "line_no")
      .select("source_file", "line").write.partitionBy("source_file").mode("errorifexists").text(folder))
+
+
+def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """The text files below ``folder`` with header names and inferred types.
+    A cell ``N/A`` is a missing value, so it does not turn its column into text."""
+    return (spark.read.option("header", "true").option("inferSchema", "true").option("nullValue", "N/A")
+            .option("recursiveFileLookup", "true").csv(folder))

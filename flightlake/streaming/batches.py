@@ -51,6 +51,15 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], whole)
 
 
+def register_batches(spark: SparkSession, name: str, folder: str, schema: T.StructType) -> DataFrame:
+    """Register the batches written so far as the table ``name``, with their batch id."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    spark.sql(f"CREATE TABLE {name} ({columns}, {BATCH} bigint) USING parquet PARTITIONED BY ({BATCH}) LOCATION '{folder}'")
+    spark.catalog.recoverPartitions(name)
+    return spark.table(name)
+
+
 def run_until_caught_up(stream: DataFrame, checkpoint: str, handle, name: str | None = None) -> None:
     """Process everything available now, in batches, then stop.
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from conftest import same_rows
 from flightlake.layouts import ENGINE_INFO_FIELDS, RecorderLayout
-from flightlake.plans import common
+from flightlake.plans import common, streams
 from flightlake.plans.loading import legacy_frames_to_text_table
-from flightlake.sources import feeds, recorder
+from flightlake.sources import feeds, legacy, recorder
 from flightlake.streaming import jobs
 
 
@@ -37,6 +37,24 @@ def test_engine_ingest_batches_and_restart(spark, data_dir, scratch):
     assert rejects >= feeds.rejected(feeds.parse_engine_info(feed)).count()
 
 
+def test_streamed_records_and_rejects_are_tables(spark, data_dir, scratch):
+    feed = feeds.parse_engine_info(feeds.read_table(spark, f"{data_dir}/sf0.001", "engine_info_feed"))
+    for _ in range(2):  # the second call resumes the first and adds nothing
+        got = streams.engine_info_stream_ingest(spark, f"{data_dir}/sf0.001", f"{scratch}/run")
+        stored = spark.table("flightlake.engine_record_arrivals").drop("batch_id")
+        assert same_rows(stored.collect(), got.collect())
+        assert spark.table("flightlake.engine_record_rejects").count() == feeds.rejected(feed).count()
+
+
+def test_inferred_types_survive_missing_values(spark, scratch):
+    lines = spark.createDataFrame([("a.csv", 1, "Offset,LP0,LP1"), ("a.csv", 2, "0.5,7,x"), ("a.csv", 3, "1,N/A,N/A"), ("a.csv", 4, "2,,y")],
+                                  "source_file string, line_no int, line string")
+    legacy.write_files(lines, f"{scratch}/files")
+    found = legacy.read_inferred(spark, f"{scratch}/files")
+    assert found.dtypes == [("Offset", "double"), ("LP0", "int"), ("LP1", "string")]
+    assert sorted(map(tuple, found.collect())) == [(0.5, 7, "x"), (1.0, None, None), (2.0, None, "y")]
+
+
 def test_legacy_incremental_once_per_line(spark, data_dir, scratch):
     lines = feeds.read_table(spark, f"{data_dir}/sf0.001", "legacy_frame_lines")
     src = f"{scratch}/landing"
