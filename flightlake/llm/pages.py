@@ -2,7 +2,7 @@
 
 A page is cut into text blocks, each under a path of its containers, such as
 ``body/div.content/article``.  Numbers in class names are generalised.  Every
-page scores its containers by the text they hold; the hosts' pages vote on the
+page scores its containers by all text below them; the hosts' pages vote on the
 paths; and each page's text is then read from the host's winning path.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -31,6 +32,12 @@ BESIDE = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "sponsor"
           "consent", "notice", "popup", "modal", "newsletter", "subscribe", "subscription", "share", "sharing", "social",
           "related", "recommended", "comment", "comments", "disqus", "replies", "respond", "widget", "pagination", "pager",
           "login", "search", "toolbar", "copyright", "complementary", "contentinfo", "alert", "gdpr"}
+# Of these, what stands beside an article in the page's frame, but hardly ever within one.
+FRAME = {"nav", "navbar", "navigation", "menu", "sidebar", "footer", "masthead", "contentinfo"}
+# How much more text counts in elements that say that they are the article.
+MERIT = {"article": 4.0, "main": 2.0}
+# The share of a page's text, links aside, that is nearly all of it.
+NEARLY_ALL = 0.9
 CLOSES_P = {"p", "div", "article", "section", "main", "ul", "ol", "dl", "table", "blockquote", "pre", "h1", "h2", "h3", "h4",
             "h5", "h6", "hr", "form", "nav", "header", "footer", "aside", "figure", "address", "details", "fieldset"}
 CLOSES_SELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -56,20 +63,38 @@ def _step(tag: str, attributes: str) -> str:
     return f"{tag}.{re.sub(r'[0-9]+', '0', names[0].lower())}" if names else tag
 
 
-def text_blocks(page: str) -> list[tuple[str, str]]:
-    """(container path, text) of every block of a page that may be main text,
-    in page order.  Markup that is cut off at the end is read as far as it goes."""
-    found: list[tuple[str, str]] = []
+def _frames(tag: str, attributes: str) -> bool:
+    """Whether a skipped element belongs to the frame around articles."""
+    return tag in FRAME or any(not FRAME.isdisjoint(WORDS.findall("".join(m).lower())) for m in LABELS.findall(attributes))
+
+
+class Page(NamedTuple):
+    """What may be main text of a page, in page order."""
+
+    blocks: list[tuple[str, str]]  # container path, text
+    linked: list[int]  # characters of each block that are links
+    framed: set[str]  # paths of the containers that hold menus, sidebars or footers
+
+
+def read_page(page: str) -> Page:
+    """Markup that is cut off at the end is read as far as it goes."""
+    found = Page([], [], set())
     stack: list[tuple[str, bool, str]] = []  # tag, skipped, container path
     words: list[str] = []
+    links = linked = 0  # open links, characters in links since the last block
 
     def flush() -> None:
+        nonlocal linked
         text = SPACE.sub(" ", html.unescape("".join(words))).strip()
         if text:
-            found.append((stack[-1][2] if stack else "", text))
+            found.blocks.append((stack[-1][2] if stack else "", text))
+            found.linked.append(min(linked, len(text)))
         words.clear()
+        linked = 0
 
     def close(upto: int) -> None:
+        nonlocal links
+        links -= sum(tag == "a" for tag, _, _ in stack[upto:])
         if any(tag not in INLINE for tag, _, _ in stack[upto:]):
             flush()
         del stack[upto:]
@@ -79,6 +104,8 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
         m = TOKEN.search(page, at)
         if not stack or not stack[-1][1]:
             words.append(page[at : m.start() if m else len(page)])
+            if links:
+                linked += len(words[-1])
         if not m:
             break
         at = m.end()
@@ -118,36 +145,76 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
             at = end.end() if end else len(page)
             continue
         if not attributes.endswith("/") or tag not in ("svg", "path"):
-            stack.append((tag, skipped or tag in SKIPPED or _beside(tag, attributes), path))
+            beside = not skipped and (tag in SKIPPED or _beside(tag, attributes))
+            if beside and _frames(tag, attributes):
+                found.framed.add(stack[-1][2] if stack else "")
+            links += tag == "a"
+            stack.append((tag, skipped or beside, path))
     flush()
     return found
 
 
-def _merit(path: str, characters: int) -> float:
-    """How good a container looks on one page: its text, and more if it says that it is the article."""
-    last = path.rsplit("/", 1)[-1].split(".")[0]
-    return characters * {"article": 4.0, "main": 2.0}.get(last, 1.0)
+def text_blocks(page: str) -> list[tuple[str, str]]:
+    """(container path, text) of every block of a page that may be main text."""
+    return read_page(page).blocks
+
+
+def _around(path: str) -> list[str]:
+    """A container's path and those of all containers around it, outermost first; "" is the page."""
+    steps = path.split("/")
+    return ["/".join(steps[:k]) for k in range(1, len(steps) + 1)]
+
+
+def _below(found: Page) -> tuple[dict[str, int], dict[str, int]]:
+    """Characters below each container: all, and those outside links."""
+    every: dict[str, int] = {}
+    plain: dict[str, int] = {}
+    for (path, text), linked in zip(found.blocks, found.linked):
+        every[path] = every.get(path, 0) + len(text)
+        plain[path] = plain.get(path, 0) + len(text) - linked
+    for held in (every, plain):
+        for path, characters in list(held.items()):
+            for outer in _around(path)[:-1]:
+                held[outer] = held.get(outer, 0) + characters
+    return every, plain
 
 
-def best_container(found: list[tuple[str, str]]) -> str | None:
-    """The path of the container that holds most of a page's text directly,
-    or of the outermost article or main element around it."""
-    held: dict[str, int] = {}
-    for path, text in found:
-        held[path] = held.get(path, 0) + len(text)
-    best = max(sorted(held), key=lambda p: _merit(p, held[p]), default=None)
-    steps = (best or "").split("/")
-    around = [k for k, step in enumerate(steps) if step.split(".")[0] in ("article", "main")]
-    return "/".join(steps[: around[0] + 1]) if around else best
+def best_container(found: Page) -> str | None:
+    """The path of the container that holds a page's article.
+
+    That is the outermost article or main element with most text, unless far
+    more text stands outside it.  Otherwise it is the smallest container of
+    nearly all text, widened as long as no menu, sidebar, footer or list of
+    links comes in: a title or an introduction may be short.
+    """
+    if not found.blocks:
+        return None
+    every, plain = _below(found)
+    said: dict[str, float] = {}
+    for path in every:
+        kind = path.rsplit("/", 1)[-1].split(".")[0]
+        if kind in MERIT and not any(step.split(".")[0] in MERIT for step in path.split("/")[:-1]):
+            said[path] = every[path] * MERIT[kind]
+    best = max(sorted(said), key=said.__getitem__, default=None)
+    if best is not None and said[best] >= every[""] - every[best]:
+        return best
+    held = plain if plain[""] else every
+    best = max((p for p in held if held[p] >= NEARLY_ALL * held[""]), key=lambda p: (p.count("/"), p))
+    framed = {outer for path in found.framed for outer in _around(path)}
+    for outer in reversed(_around(best)[:-1]):
+        if outer in framed or 2 * (plain[outer] - plain[best]) < every[outer] - every[best]:
+            break
+        best = outer
+    return best
 
 
-def main_text(found: list[tuple[str, str]], path: str | None) -> str:
+def main_text(found: Page, path: str | None) -> str:
     """The blocks in a container and all below it; if a page lacks it, those
     of the page's own best container."""
-    inside = [t for p, t in found if path is not None and (p == path or p.startswith(path + "/"))]
-    if not inside and found:
+    inside = [t for p, t in found.blocks if path is not None and (p == path or p.startswith(path + "/"))]
+    if not inside and found.blocks:
         own = best_container(found)
-        inside = [t for p, t in found if p == own or p.startswith(own + "/")]
+        inside = [t for p, t in found.blocks if p == own or p.startswith(own + "/")]
     return "\n".join(inside)
 
 
@@ -161,7 +228,7 @@ def winning_paths(pages: DataFrame) -> DataFrame:
     host with a third of all pages costs no more than others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes = [best_container(text_blocks(page or "")) for page in batch.column(1).to_pylist()]
+            votes = [best_container(read_page(page or "")) for page in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(votes, pa.string())], ["host", "path"])
 
     votes = (pages.select(host(F.col("url")).alias("host"), "html").mapInArrow(run, "host string, path string")
@@ -183,7 +250,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(text_blocks(page or ""), path)
+            texts = [main_text(read_page(page or ""), path)
                      for page, path in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])

@@ -33,3 +33,15 @@ def test_blocks_of_lists_tables_and_stray_tags():
 
 def test_no_pages(spark):
     assert extract_text(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_articles_of_plain_blocks_are_whole(spark):
+    frame = '<body><nav><a href="/">Home</a></nav><div class="wrap">{}<div class="sidebar">Side</div></div><footer>Foot</footer></body>'
+    short = '<div class="post"><h1>Title {0}</h1><div class="intro">Intro {0}</div><div class="body">' + "<p>Long text {0}.</p>" * 60 + "</div></div>"
+    parts = '<div class="post"><h1>Title {0}</h1>' + "".join(
+        f'<div class="{name}"><p>{name} of {{0}} ' + "word " * n + "</p></div>" for name, n in (("lead", 9), ("story", 50), ("facts", 30), ("end", 20))) + "</div>"
+    pages = [(i, "http://short.example/", frame.format(short.format(i)), None) for i in range(3)]
+    pages += [(i, "http://parts.example/", frame.format(parts.format(i)), None) for i in range(10, 13)]
+    found = {r.page_id: r.text.split("\n") for r in extract_text(spark.createDataFrame(pages, SCHEMA)).collect()}
+    assert found[1] == ["Title 1", "Intro 1"] + ["Long text 1."] * 60
+    assert [line.split(" word")[0] for line in found[11]] == ["Title 11", "lead of 11", "story of 11", "facts of 11", "end of 11"]
