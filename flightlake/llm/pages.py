@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from flightlake.session import written
 
-# Elements whose text is never main text.
+# Elements whose text is not main text, unless they turn out to hold the article.
 SKIPPED = {"script", "style", "noscript", "template", "head", "title", "nav", "header", "footer", "aside", "form",
            "button", "select", "option", "textarea", "input", "label", "iframe", "object", "svg", "canvas", "dialog", "menu"}
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}  # read as text up to their end tag
@@ -26,13 +26,25 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 CONTAINER = {"html", "body", "main", "article", "section", "div", "td"}
-# Words in a class, id or role that mark text beside the article.
+# Names in a class, id or role that mark text beside the article.
 BESIDE = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "sponsor", "sponsored", "promo", "nav", "navbar",
           "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer", "header", "masthead", "cookie", "cookies",
           "consent", "notice", "popup", "modal", "newsletter", "subscribe", "subscription", "share", "sharing", "social",
           "related", "recommended", "comment", "comments", "disqus", "replies", "respond", "widget", "pagination", "pager",
           "login", "search", "toolbar", "copyright", "complementary", "contentinfo", "alert", "gdpr"}
-# Of these, what stands beside an article in the page's frame, but hardly ever within one.
+# Words that such a name may have besides, as in site-footer or related-posts; has-sidebar and related-work are other names.
+LAYOUT = {"site", "global", "top", "bottom", "left", "right", "main", "primary", "secondary", "list", "box", "bar", "area",
+          "block", "container", "wrapper", "inner", "outer", "form", "link", "links", "button", "buttons", "icons", "item",
+          "items", "post", "posts", "articles", "stories", "slot", "unit", "signup", "section", "wrap", "row", "col",
+          "column", "columns", "panel", "group", "info", "law", "message", "overlay", "widgets", "mobile", "desktop", "x"}
+# Elements that keep their text whatever their names say.
+NAMED = {"html", "body", "article", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
+# Skipped elements that are no wrappers of pages by mistake: only an article in them makes them one, or nothing does.
+ASIDE = {"nav", "footer", "aside", "menu", "dialog"}
+CONTROLS = {"button", "select", "option", "textarea", "label", "object", "svg", "canvas"}
+# The share of a page's text that makes an element a wrapper of the page. Comments may be longer than their article.
+WRAPPER = 0.8
+# Of the names above, what stands beside an article in the page's frame, but hardly ever within one.
 FRAME = {"nav", "navbar", "navigation", "menu", "sidebar", "footer", "masthead", "contentinfo"}
 # How much more text counts in elements that say that they are the article.
 MERIT = {"article": 4.0, "main": 2.0}
@@ -44,16 +56,26 @@ CLOSES_SELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"
                "th": {"td", "th"}, "option": {"option"}}
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
-LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+LABELS = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 CLASS = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORDS = re.compile(r"[a-z]+")
 SPACE = re.compile(r"[\s\xa0]+")
 
 
+def _names(attributes: str) -> Iterator[tuple[str, set[str]]]:
+    """The attribute and the words of every name in class, id and role."""
+    for attribute, *values in LABELS.findall(attributes):
+        for name in "".join(values).lower().split():
+            yield attribute.lower(), set(WORDS.findall(name))
+
+
 def _beside(tag: str, attributes: str) -> bool:
-    if tag in ("html", "body", "article", "main") or not attributes:
+    """Whether an element's names say that it stands beside the article.  The
+    id of a section is an anchor, made from its heading; post-header is a title."""
+    if tag in NAMED or not attributes:
         return False
-    return any(not BESIDE.isdisjoint(WORDS.findall("".join(m).lower())) for m in LABELS.findall(attributes))
+    return any(words & BESIDE and words - BESIDE <= LAYOUT and not {"post", "header"} <= words
+               and not (tag == "section" and attribute == "id") for attribute, words in _names(attributes))
 
 
 def _step(tag: str, attributes: str) -> str:
@@ -63,9 +85,41 @@ def _step(tag: str, attributes: str) -> str:
     return f"{tag}.{re.sub(r'[0-9]+', '0', names[0].lower())}" if names else tag
 
 
-def _frames(tag: str, attributes: str) -> bool:
-    """Whether a skipped element belongs to the frame around articles."""
-    return tag in FRAME or any(not FRAME.isdisjoint(WORDS.findall("".join(m).lower())) for m in LABELS.findall(attributes))
+class _Skipped:
+    """An element that may stand beside the article, and what it holds."""
+
+    def __init__(self, tag: str, attributes: str, path: str, outer: _Skipped | None):
+        self.tag, self.path, self.outer = tag, path, outer
+        self.frames = tag in FRAME or any(words & FRAME for _, words in _names(attributes))
+        self.own = self.below = 0  # characters outside links: not in further such elements, and all
+        self.main = self.article = False
+        self.kept = False
+
+
+def _keep_wrappers(skipped: list[_Skipped], free: int, article: bool) -> None:
+    """Mark the elements that hold the article after all.
+
+    ``free`` is the text outside all of them, and ``article`` whether an
+    article or main element stands there.  Teasers and comments can be
+    articles too, so one in a skipped element counts only if there is no other
+    and less text outside.
+    """
+    for element in reversed(skipped):
+        element.below += element.own
+        if element.outer:
+            element.outer.below += element.below
+            element.outer.main |= element.main
+            element.outer.article |= element.article
+    total = free + sum(element.own for element in skipped)
+    for element in skipped:
+        if element.tag in CONTROLS or element.outer and not element.outer.kept:
+            continue
+        within = any(step.split(".")[0] in MERIT for step in element.path.split("/"))
+        most = element.tag not in ASIDE and element.below > 0 and element.below >= WRAPPER * total
+        element.kept = (element.main or element.article and not article and element.below >= free
+                        or most and (within or not article))
+        if element.kept:
+            free += element.own
 
 
 class Page(NamedTuple):
@@ -78,19 +132,17 @@ class Page(NamedTuple):
 
 def read_page(page: str) -> Page:
     """Markup that is cut off at the end is read as far as it goes."""
-    found = Page([], [], set())
-    stack: list[tuple[str, bool, str]] = []  # tag, skipped, container path
-    words: list[str] = []
-    links = linked = 0  # open links, characters in links since the last block
+    found: list[tuple[str, list[tuple[str, _Skipped | None, bool]]]] = []  # container path, pieces of text
+    stack: list[tuple[str, _Skipped | None, str]] = []  # tag, innermost skipped element, container path
+    skipped: list[_Skipped] = []
+    words: list[tuple[str, _Skipped | None, bool]] = []  # text, innermost skipped element, whether in a link
+    links = free = 0  # open links; characters outside links and skipped elements
+    article = False  # whether an article or main element stands outside skipped elements
 
     def flush() -> None:
-        nonlocal linked
-        text = SPACE.sub(" ", html.unescape("".join(words))).strip()
-        if text:
-            found.blocks.append((stack[-1][2] if stack else "", text))
-            found.linked.append(min(linked, len(text)))
+        if words:
+            found.append((stack[-1][2] if stack else "", words.copy()))
         words.clear()
-        linked = 0
 
     def close(upto: int) -> None:
         nonlocal links
@@ -102,10 +154,14 @@ def read_page(page: str) -> Page:
     at = 0
     while at < len(page):
         m = TOKEN.search(page, at)
-        if not stack or not stack[-1][1]:
-            words.append(page[at : m.start() if m else len(page)])
-            if links:
-                linked += len(words[-1])
+        text = page[at : m.start() if m else len(page)]
+        if text:
+            within = stack[-1][1] if stack else None
+            words.append((text, within, links > 0))
+            if not links and within:
+                within.own += len(text.strip())
+            elif not links:
+                free += len(text.strip())
         if not m:
             break
         at = m.end()
@@ -120,10 +176,10 @@ def read_page(page: str) -> Page:
                 if stack[k][0] in ("article", "td", "body") and tag in INLINE:
                     break
             continue
-        skipped, path = (stack[-1][1], stack[-1][2]) if stack else (False, "")
+        within, path = (stack[-1][1], stack[-1][2]) if stack else (None, "")
         if tag in VOID:
             if tag == "br":
-                words.append(" ")
+                words.append((" ", within, False))
             elif tag == "hr":
                 flush()
             continue
@@ -135,7 +191,7 @@ def read_page(page: str) -> Page:
                     break
                 if stack[k][0] not in INLINE and stack[k][0] != "p":
                     break
-            skipped, path = (stack[-1][1], stack[-1][2]) if stack else (False, "")
+            within, path = (stack[-1][1], stack[-1][2]) if stack else (None, "")
         if tag not in INLINE:
             flush()
         if tag in CONTAINER:
@@ -145,13 +201,28 @@ def read_page(page: str) -> Page:
             at = end.end() if end else len(page)
             continue
         if not attributes.endswith("/") or tag not in ("svg", "path"):
-            beside = not skipped and (tag in SKIPPED or _beside(tag, attributes))
-            if beside and _frames(tag, attributes):
-                found.framed.add(stack[-1][2] if stack else "")
+            if tag in SKIPPED or _beside(tag, attributes):
+                within = _Skipped(tag, attributes, stack[-1][2] if stack else "", within)
+                skipped.append(within)
+            elif tag in MERIT:
+                if not within:
+                    article = True
+                elif tag == "main":
+                    within.main = True
+                elif not any(words & BESIDE for _, words in _names(attributes)):
+                    within.article = True
             links += tag == "a"
-            stack.append((tag, skipped or beside, path))
+            stack.append((tag, within, path))
     flush()
-    return found
+    _keep_wrappers(skipped, free, article)
+    read = Page([], [], {element.path for element in skipped if element.frames and not element.kept})
+    for path, pieces in found:
+        kept = [(t, linked) for t, element, linked in pieces if not element or element.kept]
+        text = SPACE.sub(" ", html.unescape("".join(t for t, _ in kept))).strip()
+        if text:
+            read.blocks.append((path, text))
+            read.linked.append(min(sum(len(t) for t, linked in kept if linked), len(text)))
+    return read
 
 
 def text_blocks(page: str) -> list[tuple[str, str]]:
@@ -159,23 +230,24 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
     return read_page(page).blocks
 
 
-def _around(path: str) -> list[str]:
-    """A container's path and those of all containers around it, outermost first; "" is the page."""
-    steps = path.split("/")
-    return ["/".join(steps[:k]) for k in range(1, len(steps) + 1)]
-
-
 def _below(found: Page) -> tuple[dict[str, int], dict[str, int]]:
-    """Characters below each container: all, and those outside links."""
+    """Characters below each container: all, and those outside links.  The path "" is the whole page."""
     every: dict[str, int] = {}
     plain: dict[str, int] = {}
     for (path, text), linked in zip(found.blocks, found.linked):
         every[path] = every.get(path, 0) + len(text)
         plain[path] = plain.get(path, 0) + len(text) - linked
-    for held in (every, plain):
-        for path, characters in list(held.items()):
-            for outer in _around(path)[:-1]:
-                held[outer] = held.get(outer, 0) + characters
+    depths: dict[int, list[str]] = {}
+    for path in every:
+        depths.setdefault(path.count("/"), []).append(path)
+    for depth in range(max(depths, default=0), 0, -1):
+        for path in depths[depth]:
+            outer = path.rpartition("/")[0]
+            if outer not in every:
+                every[outer] = plain[outer] = 0
+                depths.setdefault(depth - 1, []).append(outer)
+            every[outer] += every[path]
+            plain[outer] += plain[path]
     return every, plain
 
 
@@ -200,8 +272,13 @@ def best_container(found: Page) -> str | None:
         return best
     held = plain if plain[""] else every
     best = max((p for p in held if held[p] >= NEARLY_ALL * held[""]), key=lambda p: (p.count("/"), p))
-    framed = {outer for path in found.framed for outer in _around(path)}
-    for outer in reversed(_around(best)[:-1]):
+    framed: set[str] = set()
+    for path in found.framed:
+        while path not in framed:
+            framed.add(path)
+            path = path.rpartition("/")[0]
+    while best:
+        outer = best.rpartition("/")[0]
         if outer in framed or 2 * (plain[outer] - plain[best]) < every[outer] - every[best]:
             break
         best = outer

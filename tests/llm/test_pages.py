@@ -45,3 +45,19 @@ def test_articles_of_plain_blocks_are_whole(spark):
     found = {r.page_id: r.text.split("\n") for r in extract_text(spark.createDataFrame(pages, SCHEMA)).collect()}
     assert found[1] == ["Title 1", "Intro 1"] + ["Long text 1."] * 60
     assert [line.split(" word")[0] for line in found[11]] == ["Title 11", "lead of 11", "story of 11", "facts of 11", "end of 11"]
+
+
+def test_names_and_forms_around_an_article_do_not_drop_it(spark):
+    text = "<h1>Title</h1><p>First part of the article.</p><p>Second part of the article.</p>"
+    whole = ["Title", "First part of the article.", "Second part of the article."]
+    pages = [f"<div class='content has-sidebar'>{text}</div>",
+             f"<form id=aspnetForm><div class=page>{text}</div><div class='site-footer'>Imprint</div></form>",
+             f"<article>{text}<section id='search-engines'><p>Engines</p></section></article>",
+             f"<article>{text}<h2 id='related-work'>Related work</h2></article>",
+             f"<div class='sidebar'><article>{text}</article></div><div>Short</div>",
+             f"<div class='search'><main>{text}</main></div>",
+             f"<div class='post'>{text}</div><div id='comments'><article class='comment-body'>{'I agree. ' * 12}</article></div>"]
+    rows = [(i, f"http://h{i}.example/", f"<body><nav><a href='/'>Home</a></nav>{page}<footer>Foot</footer></body>", None)
+            for i, page in enumerate(pages)]
+    found = {r.page_id: r.text.split("\n") for r in extract_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {0: whole, 1: whole, 2: [*whole, "Engines"], 3: [*whole, "Related work"], 4: whole, 5: whole, 6: whole}
