@@ -37,6 +37,41 @@ def test_anomaly_model_flags_the_odd_engine(spark):
     assert [r["anomaly"] for r in scores if r["ffd_id"] == "E13"] == [True]
 
 
+def _flight(rnd, level=87.0, takeoff=96.0, swing=0.0):
+    """Made-up N1 of a whole flight: run-up, takeoff, cruise, descent, taxi."""
+    course = [takeoff * (0.3 + 0.2 * i) for i in range(4)] + [takeoff - i / 2 for i in range(14)]
+    course += [level + swing * math.sin(i / 2) for i in range(60)] + [56.0] * 16 + [31.0] * 6
+    return [v + rnd.gauss(0, 0.4) for v in course]
+
+
+def test_anomaly_model_follows_the_flight_and_survives_bad_readings(spark):
+    rnd = random.Random(5)
+    odd = {3: {"level": 82.0}, 11: {"swing": 3.5}, 20: {"takeoff": 84.0}, 40: {"level": 93.0}}
+    rows = []
+    for e in range(42):
+        values = _flight(rnd, **odd.get(e, {}))
+        if e % 4 == 2:
+            values[50] = 0.0
+            values[8] = 109.0
+        pos = 1 + e % 2
+        kind = "ALONE" if e == 40 else None if e == 41 else f"T{e % 3}"
+        # The second position's channel reads two percent higher.
+        rows += [(f"F{e}", f"E{e}", pos, 2, i * 0.5, v + 2 * (pos - 1), kind) for i, v in enumerate(values)]
+    scores = engine_n1.anomaly_scores(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(scores) == 42
+    assert {r["ffd_id"] for r in scores if r["anomaly"]} == {f"E{e}" for e in odd}
+
+
+def test_anomaly_model_finds_the_faults_of_inspected_engines(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    found = spark.read.parquet(f"{folder}/engine_inspections.parquet").withColumnRenamed("aircraft_type", "AIRCRAFT_TYPE")
+    n1 = (spark.read.parquet(f"{folder}/inspected_n1.parquet").join(found, "ffd_id")
+          .withColumn("adi_flight_record_number", F.col("ffd_id").cast("string")))
+    scores = engine_n1.anomaly_scores(n1).join(found.select("ffd_id", "fault"), "ffd_id")
+    rates = {r["fault"]: r["flagged"] for r in scores.groupBy("fault").agg(F.avg(F.col("anomaly").cast("int")).alias("flagged")).collect()}
+    assert rates[True] > 0.95 and rates[False] < 0.02
+
+
 def test_profile_clusters_separate_shapes(spark):
     rnd = random.Random(3)
     rows = []
