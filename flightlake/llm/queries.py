@@ -6,10 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flightlake.llm import archives, exact, mixing, near, pages, pieces, quality, repeats, sharding
+from flightlake.llm import archives, exact, mixing, near, pages, pieces, quality, repeats, runs, sharding, tokenfiles
 from flightlake.sources.feeds import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def piece_model() -> str:
@@ -78,3 +79,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's ids lie in the token files, with a checksum of the ids read back from them."""
+    found = tokenfiles.round_trip(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER))
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The most repetitive run of words of every document, with digests of all its runs and of the text without them."""
+    found = runs.periodic_runs(docs)
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    more = lambda r, best: best["length"].isNull() | (r["length"] * best["period"] > best["length"] * r["period"])
+    best = F.aggregate("runs", F.lit(None).cast("struct<start: long, length: long, period: long>"), lambda b, r: F.when(more(r, b), r).otherwise(b))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

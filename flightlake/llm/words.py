@@ -79,6 +79,18 @@ class Block:
         starts, ends = np.flatnonzero(w & ~before), np.flatnonzero(w & ~after) + 1
         return starts, ends, np.searchsorted(starts, self.offsets)
 
+    def numbers(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pa.LargeBinaryArray]:
+        """A number for each range, the same for equal bytes only, and the bytes that each number stands for.
+
+        Ranges are in order and do not overlap.
+        """
+        sizes = ends - starts
+        data = self.data if sizes.sum() == len(self.data) else self.data[ragged(starts, sizes)]
+        offsets = np.concatenate((np.zeros(1, np.int64), np.cumsum(sizes)))
+        ranges = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        found = ranges.dictionary_encode()
+        return found.indices.to_numpy().astype(np.int64), found.dictionary
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the bytes of each range."""
         power, inverse = _grown_powers(len(self.data) + 1)
