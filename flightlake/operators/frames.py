@@ -23,6 +23,7 @@ from flightlake.session import materialise
 # reading only its columns, which keeps every generated projection small
 # enough to compile; together the chunks read each column once.
 CHUNK = 50
+COMPILED_COLUMNS = 100
 
 
 def frames_after(frames: DataFrame, bound: float) -> DataFrame:
@@ -78,6 +79,12 @@ def _chunks(items: list, size: int = CHUNK) -> list[list]:
     return [items[i:i + size] for i in range(0, len(items), size)]
 
 
+def in_chunks(items: list, columns: int) -> list[list]:
+    """Cut a list of channels so that ``columns`` results for each stay within
+    the width up to which Spark compiles a whole stage into one function."""
+    return _chunks(items, (COMPILED_COLUMNS - 5) // columns)
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
@@ -117,7 +124,7 @@ def _channel_structs(frames: DataFrame, entries: list[tuple[str, str]], with_tex
     return F.array(*items)
 
 
-def _with_values(frames: DataFrame, entries: list[tuple[str, str]]) -> list[tuple[str, str]]:
+def channels_with_values(frames: DataFrame, entries: list[tuple[str, str]]) -> list[tuple[str, str]]:
     """The (code, name) pairs whose channels hold any value."""
     held = {c.upper() for c, n in value_counts(frames, sorted({code for code, _ in entries})).items() if n}
     return [e for e in entries if e[0].upper() in held]
@@ -132,7 +139,7 @@ def channel_numeric_stats(frames: DataFrame, entries: list[tuple[str, str]]) ->
     partial aggregation.  Channels without any number keep a row with n 0.
     """
     names = frames.sparkSession.createDataFrame([(n,) for _, n in entries], "channel string")
-    entries = _with_values(frames, entries)
+    entries = channels_with_values(frames, entries)
     if not entries:
         return names.select(F.col("channel").alias("name"), F.lit(0).cast("long").alias("n"),
                             *[F.lit(None).cast("double").alias(c) for c in ("min", "max", "mean", "stddev")])

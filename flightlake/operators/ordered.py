@@ -15,6 +15,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlake.operators.joins import join_small
+from flightlake.session import written
+
 BUCKET = "_bucket"
 
 
@@ -83,3 +86,20 @@ def range_mean(df: DataFrame, keys: list[str], order: str, value: str, out: str,
         f"avg(`{value}`) OVER (PARTITION BY {key_sql} ORDER BY `{order}` "
         f"RANGE BETWEEN {float(width)!r} PRECEDING AND CURRENT ROW)")
     return both.withColumn(out, mean).filter("_own").select(*df.columns, out)
+
+
+def with_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[str]) -> DataFrame:
+    """Add ``previous``: a struct of ``cols`` of the row before, in the order of
+    several columns (ascending, null first) within ``keys``; null for a first row.
+
+    Rows are dealt out by ranges of keys and order, so a key with very many rows
+    is shared by several tasks.  Only its last row of each task is carried on.
+    """
+    rows = written(df.repartitionByRange(*keys, *order).withColumn(BUCKET, F.spark_partition_id().cast("long")), "ordered_ranges")
+    row = F.struct(*cols)
+    found = rows.withColumn("previous", F.lag(row).over(Window.partitionBy(*keys, BUCKET).orderBy(*order)))
+    last = rows.groupBy(*keys, BUCKET).agg(F.max_by(row, F.struct(*order)).alias("_last"))
+    carried = (last.withColumn("_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy(BUCKET)))
+               .where("_last IS NOT NULL").withColumnsRenamed({c: f"_s_{c}" for c in [*keys, BUCKET]}))
+    on = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in [*keys, BUCKET]])
+    return join_small(found, carried, on, "left").select(*df.columns, F.coalesce("previous", "_last").alias("previous"))

@@ -61,3 +61,17 @@ def legacy_csv_incremental_load(spark: SparkSession, folder: str, run: str | Non
                                        f"{run}/checkpoint")
     register_batches(spark, qualified(spark, "legacy_frame_arrivals"), f"{run}/table", jobs.LEGACY_SCHEMA)
     return frames
+
+
+def overdue_recordings_stream(spark: SparkSession, folder: str, run: str | None = None, days: int = 30) -> DataFrame:
+    """Flights whose recorder frames have not arrived in time after their engine records."""
+    run = run or run_folder(spark, "overdue_recordings")
+    return jobs.overdue_recordings(spark, _table(folder, "engine_info_feed"), _table(folder, "recorder_deliveries"), run, days)
+
+
+OVERDUE_RECORDINGS_STREAM_SQL = common.with_ctes(common.ENGINE_RECORDS_CTE, """
+announced AS (
+  SELECT ADI_FLIGHT_RECORD_NUMBER AS f, min(received_at) AS announced_at, min(received_at) + INTERVAL 720 HOUR AS due_at FROM engine_records GROUP BY ALL),
+latest AS (SELECT max(received_at) AS now FROM (SELECT received_at FROM engine_info_feed UNION ALL SELECT received_at FROM recorder_deliveries))""", body="""
+SELECT f AS adi_flight_record_number, announced_at, due_at FROM announced, latest
+WHERE due_at < now AND NOT EXISTS (SELECT 1 FROM recorder_deliveries d WHERE d.ADI_FLIGHT_RECORD_NUMBER = f AND d.received_at <= due_at)""")

@@ -139,3 +139,18 @@ def engine_records(spark: SparkSession, folder: str, keep: tuple[str, ...] = ())
 def aircraft_types(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Accepted aircraft-type rows of the aircraft-type feed."""
     return accepted(parse_aircraft_types(read_table(spark, folder, "aircraft_type_feed")), keep)
+
+
+def named_fields(lines: DataFrame) -> DataFrame:
+    """Lines of ``KEY=value;`` pieces with a map ``fields`` from field to value.
+
+    No layout is assumed and no line is refused.  Fields and values stay as
+    delivered; a value is the text after a piece's first ``=``, and null for a
+    piece without one.  If a line repeats a field, its last piece counts.
+    """
+    pieces = F.filter(F.split("line", ";", -1), lambda p: p != "")
+    pair = lambda p, i: F.struct(F.substring_index(p, "=", 1).alias("field"), (-i).alias("place"), X.pair_value(p).alias("value"))
+    # Sorted, the last piece of a field comes first among those of that field.
+    sorted_pairs = lines.withColumn("_pairs", F.array_sort(F.transform(pieces, pair)))
+    last = F.filter("_pairs", lambda p, i: (i == 0) | (F.get("_pairs", i - 1)["field"] != p["field"]))
+    return sorted_pairs.withColumn("fields", F.map_from_entries(F.transform(last, lambda p: F.struct(p["field"], p["value"])))).drop("_pairs")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightlake.functions import text as X
-from flightlake.layouts import ENGINE_INFO_FIELDS, ENGINE_KEY, N1, OFFSET
+from flightlake.layouts import ENGINE_INFO_FIELDS, ENGINE_KEY, FLIGHT_KEY, N1, OFFSET
 from flightlake.operators import channels
 from flightlake.sources import feeds, legacy
 from flightlake.sources.tables import register_parquet_table
@@ -139,3 +139,66 @@ def append_legacy_frames(spark: SparkSession, source: str, table_folder: str, ch
 
     run_until_caught_up(stream, checkpoint, handle)
     return read_batches(spark, table_folder, LEGACY_SCHEMA).drop(BATCH).dropDuplicates(key)
+
+
+WAITING_SCHEMA = T.StructType([T.StructField("adi_flight_record_number", T.StringType()), T.StructField("announced_at", T.TimestampType()),
+                               T.StructField("delivered_at", T.TimestampType())])
+OVERDUE_SCHEMA = T.StructType([T.StructField("adi_flight_record_number", T.StringType()), T.StructField("announced_at", T.TimestampType()),
+                               T.StructField("due_at", T.TimestampType())])
+CLOCK_SCHEMA = T.StructType([T.StructField("feed", T.StringType()), T.StructField("latest", T.TimestampType())])
+
+
+def overdue_recordings(spark: SparkSession, records: str, deliveries: str, run: str, days: int = 30,
+                       max_files: int | None = None) -> DataFrame:
+    """Flights whose frames did not arrive within ``days`` of their first engine record.
+
+    Both feeds are read as one stream, each in the order of arrival.  After each
+    batch ``run`` holds the first announcement and the first delivery of every
+    flight so far, and how far each feed has been read.  A flight is reported
+    by the batch that shows it to be overdue: once the feed that lags behind has
+    passed its due time too, so frames still to be read can't come in time.
+    When both feeds are read to their end, the later one tells the time.
+
+    A batch starts from the state that the one before it left, and replaces
+    its own output if it runs again.  So neither restarts nor repeated lines
+    report a flight twice or lose one.
+    """
+    due = F.timestamp_micros(F.unix_micros("announced_at") + F.lit(days * 86_400_000_000)).alias("due_at")
+    late = (F.col("announced_at").isNotNull() & (F.col("delivered_at").isNull() | (F.col("delivered_at") > F.col("due_at"))))
+
+    def stream(source: str, feed: str) -> DataFrame:
+        rows = read_stream(spark, source, spark.read.parquet(source).schema, max_files)
+        if feed == "records":
+            parsed = feeds.parse_engine_info(rows)
+            number = F.when(F.col(feeds.REASON).isNull(), F.col(FLIGHT_KEY))
+        else:
+            parsed, number = rows, F.col(FLIGHT_KEY)
+        return parsed.select(F.lit(feed).alias("feed"), number.alias("adi_flight_record_number"), "received_at")
+
+    def state(name: str, schema: T.StructType, batch_id: int) -> DataFrame:
+        return read_batches(spark, f"{run}/{name}", schema).where(F.col(BATCH) == batch_id).drop(BATCH)
+
+    def overdue(flights: DataFrame, now: DataFrame) -> DataFrame:
+        return flights.withColumn("due_at", due).where(late).join(F.broadcast(now), F.col("due_at") < F.col("now")).select(*OVERDUE_SCHEMA.names)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        at = lambda feed: F.min(F.when(F.col("feed") == feed, F.col("received_at")))
+        new = batch.where("adi_flight_record_number IS NOT NULL").groupBy("adi_flight_record_number").agg(
+            at("records").alias("announced_at"), at("deliveries").alias("delivered_at"))
+        before, clock_before = state("flights", WAITING_SCHEMA, batch_id - 1), state("clock", CLOCK_SCHEMA, batch_id - 1)
+        flights = before.unionByName(new).groupBy("adi_flight_record_number").agg(
+            *[F.min(c).alias(c) for c in ("announced_at", "delivered_at")])
+        clock = clock_before.unionByName(batch.select("feed", F.col("received_at").alias("latest"))).groupBy("feed").agg(F.max("latest").alias("latest"))
+        write_batch(flights, f"{run}/flights", batch_id)
+        write_batch(clock, f"{run}/clock", batch_id)
+        both_read = state("clock", CLOCK_SCHEMA, batch_id).agg(F.when(F.count("latest") == 2, F.min("latest")).alias("now"))
+        now = overdue(state("flights", WAITING_SCHEMA, batch_id), both_read)
+        reported = read_batches(spark, f"{run}/overdue", OVERDUE_SCHEMA).where(F.col(BATCH) < batch_id)
+        write_batch(now.join(reported, "adi_flight_record_number", "left_anti"), f"{run}/overdue", batch_id)
+
+    run_until_caught_up(stream(records, "records").unionByName(stream(deliveries, "deliveries")), f"{run}/checkpoint", handle)
+    clock = read_batches(spark, f"{run}/clock", CLOCK_SCHEMA).agg(F.max("latest").alias("now"), F.max(BATCH).alias(BATCH))
+    last = clock.first()[BATCH]
+    reported = read_batches(spark, f"{run}/overdue", OVERDUE_SCHEMA).drop(BATCH)
+    rest = overdue(state("flights", WAITING_SCHEMA, -1 if last is None else last), clock.select("now"))
+    return reported.unionByName(rest.join(reported, "adi_flight_record_number", "left_anti"))
