@@ -2,8 +2,8 @@
 
 Spaces become markers in front of words, and no piece of the model runs past
 the start of the next marker.  So a text's ids are those of its marked words,
-one after the other.  Each task segments every distinct marked word that it
-meets once, keeps the ids in a table, and joins them back by position.
+one after the other.  Each distinct marked word is segmented once and its ids are
+kept in a table, from which they are joined back by position.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from flightlake.llm.words import Block, blocks, ragged
+from flightlake.llm.words import Block, IdTable, blocks
 
 MARKER = "▁"
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 600_000
 
 
 def load_model(path: str):
@@ -32,51 +32,16 @@ def load_model(path: str):
     return model
 
 
-class WordTable:
-    """The ids of the distinct marked words met so far, as flat arrays.
+def word_table(path: str) -> IdTable:
+    """An empty table for the ids of distinct marked words."""
+    model = load_model(path)
+    marker = model.piece_to_id(MARKER)
 
-    A task starts a new table when this one holds ``TABLE_WORDS`` words, so
-    its memory stays bounded; the words are then segmented again when met.
-    """
-
-    def __init__(self, model) -> None:
-        self.model, self.marker = model, model.piece_to_id(MARKER)
-        self._clear()
-
-    def _clear(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)
-        self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.int32)
-
-    def _add(self, hashes: np.ndarray, words: list[str]) -> None:
+    def encode(words: list[str]) -> list[list[int]]:
         # The model puts a marker in front of a text, but not in front of an empty one.
-        found = [ids if word else [self.marker] for word, ids in zip(words, self.model.encode(words, num_threads=1))]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.concatenate((self.ids, np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum()))))
-        order = np.argsort(merged := np.concatenate((self.hashes, hashes)))
-        self.hashes = merged[order]
-        self.starts = np.concatenate((self.starts, starts))[order]
-        self.lengths = np.concatenate((self.lengths, lengths))[order]
-
-    def encode(self, b: Block) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a block's texts laid end to end, and each text's offsets among them."""
-        starts, ends, at = marked_words(b)
-        if not len(starts):
-            return np.zeros(0, np.int32), np.zeros(b.n + 1, np.int64)
-        hashes, first, word = np.unique(b.hashes(starts, ends), return_index=True, return_inverse=True)
-        new = ~np.isin(hashes, self.hashes, assume_unique=True)
-        if len(self.hashes) + new.sum() > TABLE_WORDS:
-            self._clear()
-            new[:] = True
-        if new.any():
-            data, some = b.data.tobytes(), first[new]
-            self._add(hashes[new], [data[s:e].decode() for s, e in zip(starts[some], ends[some])])
-        known = np.searchsorted(self.hashes, hashes)[word]
-        lengths = self.lengths[known]
-        upto = np.concatenate(([0], np.cumsum(lengths)))
-        return self.ids[ragged(self.starts[known], lengths)], upto[at]
+        return [ids if word else [marker] for word, ids in zip(words, model.encode(words, num_threads=1))]
+
+    return IdTable(encode, TABLE_WORDS)
 
 
 def marked_words(b: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,11 +68,11 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_col
     text has no ids.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(load_model(model_path))
+        table = word_table(model_path)
         for batch in batches:
             for b in blocks(pc.replace_substring(batch.column(1), MARKER, " ")):
-                ids, at = table.encode(b)
-                found = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids))
+                ids, at = table.lookup(b, *marked_words(b))
+                found = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(b.first, b.n), found], ["id", "ids"])
 
     kind = docs.schema[id_column].dataType.simpleString()

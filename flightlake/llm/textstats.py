@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
-from flightlake.llm.words import Block, blocks, mix, window_hashes
+from flightlake.llm.words import Block, blocks
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SHARES = ["mean_word_chars", "symbol_share", "upper_share", "digit_share", "mark_share", "exclaim_share",
@@ -52,18 +50,20 @@ def block_stats(b: Block) -> dict[str, np.ndarray]:
     lead = (b.data & 0xC0) != 0x80  # first byte of a code point
     word_chars = b.per_text(in_word & lead)
 
-    own = mix(np.arange(b.n, dtype=np.uint64) + np.uint64(1))  # keeps texts apart
-    hashes = b.hashes(starts, ends)
-    _, again = _repeated(hashes ^ own[text_of])
-    distinct = n_words - np.bincount(text_of[again], minlength=b.n)
+    number, different = b.numbers(starts, ends)
+    k = len(different) + 1
+    own, word = np.unique(text_of * k + number, return_inverse=True)  # words of different texts differ
+    distinct = np.bincount(own // k, minlength=b.n)
 
+    # Windows of three words that begin with a repeated pair may be repeated.
     covered = np.zeros(len(starts), bool)
-    triples = window_hashes(hashes, 3)
-    whole = text_of[2:] == text_of[: len(triples)] if len(triples) else np.zeros(0, bool)
-    first = np.flatnonzero(whole)
-    twice, _ = _repeated(triples[first] ^ own[text_of[first]])
-    for k in range(3):
-        covered[first[twice] + k] = True
+    _, pair = np.unique(word[:-1] * len(own) + word[1:], return_inverse=True)
+    first = np.flatnonzero(np.bincount(pair)[pair] > 1) if len(pair) else np.zeros(0, np.int64)
+    first = first[first + 2 < len(starts)]
+    first = first[text_of[first + 2] == text_of[first]]
+    twice, _ = _repeated(pair[first] * len(own) + word[first + 2])
+    for step in range(3):
+        covered[first[twice] + step] = True
     n_repeat = np.bincount(text_of[covered], minlength=b.n)
 
     cut = b.breaks()
@@ -74,7 +74,8 @@ def block_stats(b: Block) -> dict[str, np.ndarray]:
     with_word = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     line_starts, line_ends = line_starts[with_word], line_ends[with_word]
     line_text = np.searchsorted(b.offsets, line_starts, "right") - 1
-    _, again = _repeated(b.hashes(line_starts, line_ends) ^ own[line_text])
+    line, lines = b.numbers(line_starts, line_ends)
+    _, again = _repeated(line_text * (len(lines) + 1) + line)
     n_lines = np.bincount(line_text, minlength=b.n)
     n_dup_lines = np.bincount(line_text[again], minlength=b.n)
 
@@ -93,22 +94,17 @@ def block_stats(b: Block) -> dict[str, np.ndarray]:
     }
 
 
+STATS = T.StructType([*(T.StructField(c, T.LongType()) for c in COUNTS), *(T.StructField(c, T.DoubleType()) for c in SHARES)])
+
+
+@F.arrow_udf(STATS)
+def text_stats(text: pa.Array) -> pa.Array:
+    """COUNTS and SHARES of whole texts.  A null text has no words: all its figures are 0."""
+    parts = [block_stats(b) for b in blocks(text)]
+    column = lambda c, kind: pa.array(np.concatenate([p[c] for p in parts]).astype(kind) if parts else np.zeros(0, kind))
+    return pa.StructArray.from_arrays([*(column(c, np.int64) for c in COUNTS), *(column(c, np.float64) for c in SHARES)], [*COUNTS, *SHARES])
+
+
 def document_stats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: its id, COUNTS (long) and SHARES (double).
-
-    A null text has no words: all its figures are 0.
-    """
-    kind = docs.schema[id_column].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for b in blocks(batch.column(1)):
-                stats = block_stats(b)
-                columns = [batch.column(0).slice(b.first, b.n)]
-                columns += [pa.array(stats[c].astype(np.int64)) for c in COUNTS]
-                columns += [pa.array(stats[c].astype(np.float64)) for c in SHARES]
-                yield pa.RecordBatch.from_arrays(columns, ["id", *COUNTS, *SHARES])
-
-    schema = ", ".join([f"id {kind}", *(f"{c} long" for c in COUNTS), *(f"{c} double" for c in SHARES)])
-    found = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(run, schema)
-    return found.withColumnRenamed("id", id_column)
+    """One row per document: its id, COUNTS (long) and SHARES (double)."""
+    return docs.select(id_column, text_stats(text_column).alias("stats")).select(id_column, "stats.*")

@@ -18,18 +18,20 @@ import os
 import sys
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from flightlake.llm.words import Block, blocks, ragged
+from flightlake.llm.textstats import LETTER, MARK
+from flightlake.llm.words import Block, IdTable, blocks
 from flightlake.session import run_folder
 
 RECORD = np.dtype([("doc_id", "<i8"), ("end", "<u8")])
 NO_ID = -(1 << 63)  # stands for a missing document id
-TABLE_CHUNKS = 1_000_000
+TABLE_CHUNKS = 600_000
 READ_IDS = 1 << 20
 PARTS = "part string, width int, documents long, tokens long"
 
@@ -38,14 +40,18 @@ def spaces_begin_chunks(settings: dict) -> bool:
     """Whether a tokenizer (its JSON file) reads a text in pieces that begin with white space.
 
     That holds for byte-level pieces without an added first space, as no
-    piece of theirs runs from a character into white space behind it.
+    piece of theirs runs from a character into white space behind it, or from
+    a letter into a mark.  Special ids must not stand for texts with a mark.
     """
     pre = settings.get("pre_tokenizer") or {}
+    if any(MARK[list(token["content"].encode())].any() for token in settings.get("added_tokens") or []):
+        return False
     return pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space") and pre.get("use_regex", True) and not settings.get("normalizer")
 
 
 def chunks(b: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Cut texts before each run of white space: start of every chunk, and each text's offsets among them.
+    """Cut texts before each run of white space, and between a letter and a mark
+    behind it: start of every chunk, and each text's offsets among them.
 
     Cuts are made at ASCII white space only, and not behind other Unicode
     space characters, since those belong to the same run.
@@ -60,15 +66,13 @@ def chunks(b: Block) -> tuple[np.ndarray, np.ndarray]:
         before = sum(b.data[late - size + k].astype(np.int64) << 8 * (size - 1 - k) for k in range(size))
         begins[late[np.isin(before, [int.from_bytes(c.encode()) for c in codes])]] = False
     begins |= b.breaks()[:-1]
+    begins[1:] |= LETTER[b.data[:-1]] & MARK[b.data[1:]]
     starts = np.flatnonzero(begins)
     return starts, np.searchsorted(starts, b.offsets)
 
 
 class ChunkTable:
-    """A tokenizer that keeps the ids of the distinct chunks it has met.
-
-    It forgets them when it holds ``TABLE_CHUNKS``, so its memory is bounded.
-    """
+    """A tokenizer that encodes each distinct chunk once and joins ids back by position."""
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -78,36 +82,18 @@ class ChunkTable:
         self.width = 2 if self.model.get_vocab_size() <= 1 << 16 else 4
         with open(path, encoding="utf-8") as f:
             self.cuts = spaces_begin_chunks(json.load(f))
-        self._clear()
-
-    def _clear(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.starts = np.zeros(1, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def _learn(self, new: list[bytes]) -> None:
-        if len(self.known) + len(new) > TABLE_CHUNKS:
-            self._clear()
-        found = [e.ids for e in self.model.encode_batch_fast([c.decode() for c in new], add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(sizes)))
-        self.ids = np.concatenate((self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))))
+        self.table = IdTable(lambda texts: [e.ids for e in self.model.encode_batch_fast(texts, add_special_tokens=False)], TABLE_CHUNKS)
 
     def encode(self, b: Block) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a block's texts laid end to end, and each text's offsets among them."""
         starts, at = chunks(b) if self.cuts else (b.offsets[:-1], np.arange(b.n + 1))
-        if not len(b.data):
-            return np.zeros(0, np.uint32), np.zeros(b.n + 1, np.int64)
-        chunk, distinct = b.numbers(starts, np.append(starts[1:], len(b.data)))
-        distinct = distinct.to_pylist()
-        if len(self.known) + len(distinct) > TABLE_CHUNKS:
-            self._clear()
-        if new := [c for c in distinct if c not in self.known]:
-            self._learn(new)
-        place = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[chunk]
-        sizes = self.starts[place + 1] - self.starts[place]
-        return self.ids[ragged(self.starts[place], sizes)], np.concatenate(([0], np.cumsum(sizes)))[at]
+        return self.table.lookup(b, starts, np.append(starts[1:], len(b.data))[: len(starts)], at)
+
+
+@lru_cache(maxsize=1)
+def chunk_table(path: str) -> ChunkTable:
+    """The table of a tokenizer; a Python worker keeps it for the tasks that follow."""
+    return ChunkTable(path)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, parts: int | None = None) -> DataFrame:
@@ -129,12 +115,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         from pyspark import TaskContext
 
         store, _ = fs.FileSystem.from_uri(folder)
-        table = documents = tokens = 0
+        table, documents, tokens = None, 0, 0
         for batch in batches:
             if not len(batch):
                 continue
             if not table:
-                table = ChunkTable(tokenizer)
+                table = chunk_table(tokenizer)
                 part = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
                 store.create_dir(root, recursive=True)
                 ids_file, index_file = (store.open_output_stream(f"{root}/{part}.{kind}") for kind in ("ids", "index"))

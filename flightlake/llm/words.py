@@ -4,17 +4,21 @@ A block is a run of texts laid end to end as UTF-8 bytes.  A word is a
 maximal run of bytes outside space and tab..carriage return, so words never
 depend on the locale.  Hashes of byte ranges come from one running sum:
 with an odd base b, ``sum(byte[i] * b**i)`` over a range times ``b**-start``
-(both modulo 2**64) depends only on the bytes of the range.
+(both modulo 2**64) depends only on the bytes of the range.  Long ranges can be
+made up that share such a hash; where words are told apart, ``numbers`` and
+``word_hashes`` compare or read all their bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -84,9 +88,9 @@ class Block:
 
         Ranges are in order and do not overlap.
         """
-        sizes = ends - starts
-        data = self.data if sizes.sum() == len(self.data) else self.data[ragged(starts, sizes)]
-        offsets = np.concatenate((np.zeros(1, np.int64), np.cumsum(sizes)))
+        edges = np.concatenate(([0], np.stack((starts, ends), 1).ravel(), [len(self.data)]))
+        inside = np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))
+        data, offsets = self.data[inside], np.concatenate((np.zeros(1, np.int64), np.cumsum(ends - starts)))
         ranges = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
         found = ranges.dictionary_encode()
         return found.indices.to_numpy().astype(np.int64), found.dictionary
@@ -128,3 +132,46 @@ def window_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         h = h * np.uint64(0x100000001B3) + word_hashes[k : k + n]
     return mix(h)
+
+
+def word_hashes(b: Block, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every block; each distinct word is read once."""
+    number, distinct = b.numbers(starts, ends)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_pylist()), np.uint64, len(distinct))[number]
+
+
+class IdTable:
+    """Token ids of the distinct strings met so far.
+
+    ``encode`` gives the ids of a list of strings.  The table starts anew when it
+    would hold more than ``limit`` strings, so its memory is bounded; they are
+    then encoded again when met.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int) -> None:
+        self.encode, self.limit = encode, limit
+        self._clear()
+
+    def _clear(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def _learn(self, new: list[bytes]) -> None:
+        found = self.encode([s.decode() for s in new])
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(sizes)))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))))
+
+    def lookup(self, b: Block, starts: np.ndarray, ends: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ranges of a block laid end to end, and each text's
+        offsets among them.  ``at`` are each text's offsets among the ranges."""
+        number, distinct = b.numbers(starts, ends)
+        distinct = distinct.to_pylist()
+        if len(self.known) + len(distinct) > self.limit:
+            self._clear()
+        if new := [s for s in distinct if s not in self.known]:
+            self._learn(new)
+        place = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[number]
+        sizes = self.starts[place + 1] - self.starts[place]
+        return self.ids[ragged(self.starts[place], sizes)], np.concatenate(([0], np.cumsum(sizes)))[at]

@@ -95,7 +95,7 @@ def test_copies_equal_a_plain_grouping(docs, rows):
         groups[re.sub(r"[\x20\x09-\x0D]", "", t or "")].append((-len(t or ""), i))
     expected = {i: (min(g)[1], len(g), min(g)[1] == i, hashlib.sha256(k.encode()).hexdigest()) for k, g in groups.items() for _, i in g}
     weak = lambda c: F.substring(F.sha2(c, 256), 1, 1)  # many different texts share a digest
-    for digest in (exact._sha256, weak):
+    for digest in (F.xxhash64, weak):
         found = exact.mark_copies(docs, digest=digest).select("row.doc_id", "keep_id", "group_size", "kept", "text_sha256")
         assert {r[0]: tuple(r)[1:] for r in found.collect()} == expected
     kept = exact.drop_copies(docs)
@@ -171,11 +171,22 @@ def test_pieces_equal_the_library(spark, docs, rows, data_dir):
 def test_small_word_table_gives_the_same_pieces(rows, monkeypatch):
     import pyarrow as pa
     monkeypatch.setattr(pieces, "TABLE_WORDS", 20)
-    table = pieces.WordTable(model := pieces.load_model(queries.piece_model()))
-    texts = [t.replace("▁", " ") for _, t, *_ in rows if t]
-    for text in texts:
+    table, model = pieces.word_table(queries.piece_model()), pieces.load_model(queries.piece_model())
+    for text in [t.replace("▁", " ") for _, t, *_ in rows if t]:
         for b in pieces.blocks(pa.array([text])):
-            assert table.encode(b)[0].tolist() == model.encode(text)
+            assert table.lookup(b, *pieces.marked_words(b))[0].tolist() == model.encode(text)
+
+
+def test_long_words_with_one_polynomial_hash_differ(spark):
+    # Two words made up for the test: hashes that sum up letters times powers can't tell them apart.
+    one = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    two = one.translate(str.maketrans("ab", "ba"))
+    text = f"{one} {two}\n{two} {one}\n{one} {two} {one}"
+    docs = spark.createDataFrame([(1, text, "", "", 0)], SCHEMA)
+    model = pieces.load_model(queries.piece_model())
+    assert pieces.encode(docs, queries.piece_model()).first().ids == model.encode(text)
+    found = textstats.document_stats(docs).first()
+    assert tuple(found)[1:6] == plain_counts(text) and found.distinct_word_share == 2 / 7
 
 
 @pytest.mark.parametrize("operator", [
