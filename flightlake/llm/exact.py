@@ -1,8 +1,10 @@
 """Exact duplicates: documents whose texts are equal apart from white space.
 
-Copies are combined three times, always comparing the whole text: within each
-task, then among the tasks of one salt, then among the salts.  So a text that
-a third of all documents repeat never gathers in one task.
+Hashes of the texts are counted first.  A text whose hash occurs once has no
+copy, so only the others move to be compared.  They are combined three times,
+always by the whole text: within each task, then among the tasks of one salt,
+then among the salts.  So a text that a third of all documents repeat never
+gathers in one task.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from flightlake.operators.joins import join_small
 from flightlake.session import written
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -20,12 +23,8 @@ def without_space(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
 
 
-def _sha256(text: Column) -> Column:
-    return F.sha2(text, 256)
-
-
 def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", salts: int = 16,
-                digest: Callable[[Column], Column] = _sha256) -> DataFrame:
+                digest: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
     """Rows of (row, keep_id, group_size, kept, text_sha256), where ``row``
     holds the document's own columns.
 
@@ -40,25 +39,26 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     text = without_space(F.col(text_column))
     rows = docs.select(F.col(id_column).alias("id"), F.char_length(F.coalesce(text_column, F.lit(""))).alias("chars"),
                        text.alias("content"), (F.spark_partition_id() % salts).alias("salt"))
+    rows = rows.withColumn("digest", digest(F.col("content")))
+    repeated = rows.groupBy("digest").count().where("count > 1").select("digest")
     best, size = F.min(F.struct((-F.col("chars")).alias("less"), "id")).alias("best"), F.count("*").alias("n")
-    salted = rows.withColumn("digest", digest(F.col("content"))).groupBy("digest", "salt", "content").agg(best, size)
+    salted = join_small(rows, repeated, "digest", "left_semi").groupBy("digest", "salt", "content").agg(best, size)
     texts = (salted.repartition("digest").groupBy("digest", "content")
              .agg(F.min("best").alias("best"), F.sum("n").alias("n")))
     per_digest = texts.groupBy("digest").agg(
         F.count("*").alias("texts"), F.min("best").alias("best"), F.sum("n").alias("n"))
-    shared = written(per_digest.where("n > 1").select("digest", "texts", F.col("best.id").alias("first_id"), "n"),
-                     "shared_texts")
+    shared = written(per_digest.select("digest", "texts", F.col("best.id").alias("first_id"), "n"), "shared_texts")
 
     marked = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), text.alias("content"))
     marked = marked.withColumns({"digest": digest(F.col("content")), "text_sha256": F.sha2("content", 256)})
     alike = shared.where("texts = 1").select("digest", "first_id", "n")
     clashing = shared.where("texts > 1").select("digest")
     if clashing.isEmpty():
-        found = marked.drop("content").join(alike, "digest", "left")
+        found = join_small(marked.drop("content"), alike, "digest", "left")
     else:  # different texts with one digest: tell them apart by content
         exact = texts.join(clashing, "digest", "left_semi").select("digest", "content", F.col("best.id").alias("first_id"), "n")
-        found = (marked.join(clashing, "digest", "left_anti").join(alike, "digest", "left")
-                 .unionByName(marked.join(exact, ["digest", "content"])))
+        found = (marked.join(clashing, "digest", "left_anti").join(alike, "digest", "left").select(*marked.columns, "first_id", "n")
+                 .unionByName(marked.join(exact, ["digest", "content"]).select(*marked.columns, "first_id", "n")))
     keep_id = F.coalesce("first_id", "id")
     return found.select("row", keep_id.alias("keep_id"), F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
                         keep_id.eqNullSafe(F.col("id")).alias("kept"), "text_sha256")

@@ -23,8 +23,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from flightlake.llm.words import Block, blocks, mix, ragged, window_hashes
+from flightlake.llm.words import Block, blocks, mix, ragged, window_hashes, word_hashes
 from flightlake.operators.graph import connected_components
+from flightlake.operators.joins import join_small
 from flightlake.session import written
 
 WIDTH = 5  # words in a shingle
@@ -43,7 +44,7 @@ def shingles(b: Block) -> tuple[np.ndarray, np.ndarray]:
     A text with fewer than five words is one shingle; one without words has none.
     """
     starts, ends, at = b.words()
-    hashes, counts = b.hashes(starts, ends), np.diff(at)
+    hashes, counts = word_hashes(b, starts, ends), np.diff(at)
     text_of = np.repeat(np.arange(b.n), counts)
     windows = window_hashes(hashes, WIDTH)
     whole = np.flatnonzero(text_of[WIDTH - 1 :] == text_of[: len(windows)]) if len(windows) else np.zeros(0, np.int64)
@@ -238,8 +239,10 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6
                 yield pa.RecordBatch.from_arrays([*(c.slice(b.first, b.n) for c in batch.columns[1:]), lists],
                                                  [*batch.schema.names[1:], "shingles"])
 
+    # Few documents are candidates: where their ids are few too, texts of others do not move.
     fields = "id long, group long, blocks int, copies long, hashes binary, own int"
-    read = (sent.join(placed, "id").select("text", *(f.split()[0] for f in fields.split(", ")))
+    candidates = join_small(sent, placed.select("id"), "id", "left_semi")
+    read = (candidates.join(placed, "id").select("text", *(f.split()[0] for f in fields.split(", ")))
             .mapInArrow(with_shingles, f"{fields}, shingles array<long>"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     pairs = (read.select("*", other).withColumn("one", F.least("own", "other")).withColumn("two", F.greatest("own", "other"))
@@ -258,5 +261,5 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6
 
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
     """One document of each group of near copies, with its own columns: the one with the smallest id."""
-    kept = near_copies(docs, **options).where("doc_id = near_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    dropped = near_copies(docs, **options).where("doc_id <> near_id").select("doc_id").distinct()
+    return join_small(docs, dropped, "doc_id", "left_anti").select(docs.columns)

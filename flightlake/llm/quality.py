@@ -8,13 +8,11 @@ repetition or more symbols can never make a document look better.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from flightlake.llm.textstats import SHARES, document_stats
+from flightlake.llm.textstats import SHARES, document_stats, text_stats
 from flightlake.llm.trees import Forest, fit
 from flightlake.session import written
 
@@ -46,17 +44,18 @@ def fit_on_labels(stats: DataFrame, labels: DataFrame, label: str = "quality", i
     return fit(x, y, np.array([(monotone or {}).get(c, 0) for c in SHARES]))
 
 
-def with_score(stats: DataFrame, forest: Forest) -> DataFrame:
-    """Statistics of documents with the forest's ``score`` (0 to 1) added."""
-    names = stats.columns
+def score(forest: Forest, *shares: Column) -> Column:
+    """The forest's score (0 to 1) of the SHARES of a document."""
+    @F.arrow_udf("double")
+    def run(*columns: pa.Array) -> pa.Array:
+        return pa.array(forest.scores(np.stack([c.to_numpy(zero_copy_only=False) for c in columns], 1)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = np.stack([batch.column(names.index(c)).to_numpy() for c in SHARES], 1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(forest.scores(x))], [*names, "score"])
+    return run(*shares)
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stats.schema)
-    return stats.mapInArrow(run, f"{fields}, score double")
+
+def with_score(stats: DataFrame, forest: Forest) -> DataFrame:
+    """Statistics of documents with the forest's ``score`` added."""
+    return stats.withColumn("score", score(forest, *map(F.col, SHARES)))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -71,6 +70,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
+def fixed_limits(n_words: Column, n_repeat_words: Column, min_words: int, max_repeat_percent: int) -> Column:
+    """Whether a document fails for too few words, or too many in three-word runs that it repeats."""
+    return (n_words < min_words) | (100 * n_repeat_words > max_repeat_percent * n_words)
+
+
 def quality_verdicts(docs: DataFrame, labels: DataFrame, min_words: int = 50, max_repeat_percent: int = 50,
                      keep_from: float = 0.3) -> DataFrame:
     """Decide for every document whether it is fit to keep.
@@ -83,13 +87,18 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, min_words: int = 50, ma
     """
     stats = written(document_stats(docs), "rule_stats")
     forest = fit_on_labels(stats, labels, monotone=DIRECTION)
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    failed = fixed_limits(F.col("n_words"), F.col("n_repeat_words"), min_words, max_repeat_percent)
     return with_score(stats, forest).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (F.col("score") >= keep_from)).alias("kept"), "score")
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The documents that the quality rules keep, with their own columns."""
-    kept = quality_verdicts(docs, labels, **options).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+def keep_good(docs: DataFrame, labels: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, keep_from: float = 0.3) -> DataFrame:
+    """The documents that ``quality_verdicts`` keeps, with their own columns.
+
+    Documents carry their statistics along, so none is looked up again.
+    """
+    rows = written(docs.select(F.struct("*").alias("row"), text_stats("text").alias("stats")), "documents_with_stats")
+    forest = fit_on_labels(rows.select("row.doc_id", "stats.*"), labels, monotone=DIRECTION)
+    failed = fixed_limits(F.col("stats.n_words"), F.col("stats.n_repeat_words"), min_words, max_repeat_percent)
+    return rows.where(~failed).where(score(forest, *[F.col(f"stats.{c}") for c in SHARES]) >= keep_from).select("row.*")
