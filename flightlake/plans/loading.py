@@ -84,10 +84,18 @@ LOAD_ENGINE_INFORMATION_SQL = with_ctes(ENGINE_RECORDS_CTE, body=f"SELECT {', '.
 
 def load_recorder_frames(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the recorder frames as Parquet and register ``engine_timeseries``."""
-    frames = common.frames(spark, folder)
-    layout = recorder.layout_of(frames)
-    return recorder.store_frames(spark, frames, target or run_folder(spark, "frames"), layout,
-                                 qualified(spark, recorder.FRAME_TABLE))
+    return load_frames(spark, common.frames(spark, folder), target or run_folder(spark, "frames"))
+
+
+def load_frames(spark: SparkSession, frames: DataFrame, target: str, table: str = recorder.FRAME_TABLE) -> DataFrame:
+    """Store frames under ``target`` and point the frame table at them.
+
+    Columns must follow the export's numbering.  A first load sets their types;
+    later ones are refused if a column's type differs from the table's.
+    """
+    table = qualified(spark, table)
+    layout = recorder.registered_layout(spark, table) or recorder.layout_of(frames)
+    return recorder.store_frames(spark, frames, target, layout, table)
 
 
 def legacy_flight_lines_to_table(spark: SparkSession, lines: DataFrame, csv_folder: str, name: str,

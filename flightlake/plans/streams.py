@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.plans import common
-from flightlake.session import qualified, run_folder
+from flightlake.session import qualified, run_folder, written
 from flightlake.sources.recorder import FRAME_TABLE
 from flightlake.streaming import jobs
-from flightlake.streaming.batches import register_batches
+from flightlake.streaming.batches import register_batches, register_merged
 
 
 def _table(folder: str, name: str) -> str:
@@ -23,15 +23,15 @@ def _table(folder: str, name: str) -> str:
 def engine_info_stream_ingest(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Engine record lines ingested as a stream, re-deliveries dropped.
 
-    The tables ``engine_record_arrivals`` (each batch's records) and
-    ``engine_record_rejects`` grow with every call on the same ``run``.
+    The table ``engine_record_arrivals`` holds each record once, however often
+    and in however many batches it was delivered; ``engine_record_rejects`` the
+    refused lines.  Both grow with every call on the same ``run``.
     """
     run = run or run_folder(spark, "engine_info_stream")
     records = jobs.ingest_engine_records(spark, _table(folder, "engine_info_feed"), f"{run}/records",
                                          f"{run}/quarantine", f"{run}/checkpoint")
-    register_batches(spark, qualified(spark, "engine_record_arrivals"), f"{run}/records", jobs.RECORD_SCHEMA)
     register_batches(spark, qualified(spark, "engine_record_rejects"), f"{run}/quarantine", jobs.REJECT_SCHEMA)
-    return records
+    return register_merged(spark, qualified(spark, "engine_record_arrivals"), records)
 
 
 def arrivals_per_day_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
@@ -43,7 +43,8 @@ def arrivals_per_day_stream(spark: SparkSession, folder: str, run: str | None =
 def n1_minute_windows_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Per engine, mean N1 in one-minute event-time windows, from a frame stream."""
     run = run or run_folder(spark, "n1_minute_windows")
-    return jobs.n1_minute_windows(spark, _table(folder, "recorder_frames"), common.configurations(spark, folder),
+    configurations = written(common.configurations(spark, folder), "configurations")  # once, not with every batch
+    return jobs.n1_minute_windows(spark, _table(folder, "recorder_frames"), configurations,
                                   f"{run}/partials", f"{run}/checkpoint")
 
 
@@ -55,12 +56,11 @@ def recorder_frames_incremental_load(spark: SparkSession, folder: str, run: str
 
 
 def legacy_csv_incremental_load(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
-    """Legacy frame lines loaded once per line; the table ``legacy_frame_arrivals`` holds each batch's frames."""
+    """Legacy frame lines in the table ``legacy_frame_arrivals``, each line once, however often it was delivered."""
     run = run or run_folder(spark, "legacy_incremental")
     frames = jobs.append_legacy_frames(spark, _table(folder, "legacy_frame_lines"), f"{run}/table",
                                        f"{run}/checkpoint")
-    register_batches(spark, qualified(spark, "legacy_frame_arrivals"), f"{run}/table", jobs.LEGACY_SCHEMA)
-    return frames
+    return register_merged(spark, qualified(spark, "legacy_frame_arrivals"), frames)
 
 
 def overdue_recordings_stream(spark: SparkSession, folder: str, run: str | None = None, days: int = 30) -> DataFrame:

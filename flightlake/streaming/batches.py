@@ -9,8 +9,6 @@ not in executor memory, so it is not bounded by it either.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,20 +17,19 @@ from pyspark.sql.utils import AnalysisException
 BATCH = "batch_id"
 
 
-def stream_path(path: str) -> str:
-    """A stream source path.  A single ``.parquet`` file is turned into a
-    glob matching exactly that file (file streams list folders or globs)."""
-    head, tail = os.path.split(path.rstrip("/"))
-    if tail.endswith(".parquet") and not any(ch in tail for ch in "*?[{"):
-        return f"{head}/[{tail[0]}]{tail[1:]}"
-    return path
-
-
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """Stream a folder of Parquet files, with or without partition folders, or a single file.
+
+    File streams list folders or patterns, so a single file is turned into a
+    pattern that matches its name only.
+    """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(stream_path(path))
+    folder, _, name = path.rstrip("/").rpartition("/")
+    files = spark.read.format("binaryFile").load(path).select("path").inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}")
+    return reader.parquet(f"{folder}/[{name[0]}]{name[1:]}" if single else path)
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -60,6 +57,15 @@ def register_batches(spark: SparkSession, name: str, folder: str, schema: T.Stru
     return spark.table(name)
 
 
+def register_merged(spark: SparkSession, name: str, merged: DataFrame) -> DataFrame:
+    """Store the merged batches as the table ``name``, in which each record is one row.
+
+    The batches themselves stay as they are; the table is replaced with each call.
+    """
+    merged.write.saveAsTable(name, format="parquet", mode="overwrite")
+    return spark.table(name)
+
+
 def run_until_caught_up(stream: DataFrame, checkpoint: str, handle, name: str | None = None) -> None:
     """Process everything available now, in batches, then stop.
 
