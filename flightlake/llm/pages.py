@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -55,7 +56,11 @@ CLOSES_P = {"p", "div", "article", "section", "main", "ul", "ol", "dl", "table",
 CLOSES_SELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                "th": {"td", "th"}, "option": {"option"}}
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
+# Browsers nest elements no deeper; more of them stand side by side.
+MAX_DEPTH = 512
+
+# In a tag, quotes matter only behind "=".  One that is never closed is read as an ordinary character.
+TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|$)""", re.S)
 LABELS = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 CLASS = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORDS = re.compile(r"[a-z]+")
@@ -111,10 +116,11 @@ def _keep_wrappers(skipped: list[_Skipped], free: int, article: bool) -> None:
             element.outer.main |= element.main
             element.outer.article |= element.article
     total = free + sum(element.own for element in skipped)
+    in_article = {path: any(step.split(".")[0] in MERIT for step in path.split("/")) for path in {element.path for element in skipped}}
     for element in skipped:
         if element.tag in CONTROLS or element.outer and not element.outer.kept:
             continue
-        within = any(step.split(".")[0] in MERIT for step in element.path.split("/"))
+        within = in_article[element.path]
         most = element.tag not in ASIDE and element.below > 0 and element.below >= WRAPPER * total
         element.kept = (element.main or element.article and not article and element.below >= free
                         or most and (within or not article))
@@ -138,6 +144,7 @@ def read_page(page: str) -> Page:
     words: list[tuple[str, _Skipped | None, bool]] = []  # text, innermost skipped element, whether in a link
     links = free = 0  # open links; characters outside links and skipped elements
     article = False  # whether an article or main element stands outside skipped elements
+    opened: Counter[str] = Counter()  # open elements by tag
 
     def flush() -> None:
         if words:
@@ -149,6 +156,7 @@ def read_page(page: str) -> Page:
         links -= sum(tag == "a" for tag, _, _ in stack[upto:])
         if any(tag not in INLINE for tag, _, _ in stack[upto:]):
             flush()
+        opened.subtract(tag for tag, _, _ in stack[upto:])
         del stack[upto:]
 
     at = 0
@@ -169,7 +177,7 @@ def read_page(page: str) -> Page:
         if not tag:
             continue
         if ending:
-            for k in range(len(stack) - 1, -1, -1):
+            for k in range(len(stack) - 1 if opened[tag] > 0 else -1, -1, -1):
                 if stack[k][0] == tag:
                     close(k)
                     break
@@ -185,13 +193,16 @@ def read_page(page: str) -> Page:
             continue
         if tag in CLOSES_P or tag in CLOSES_SELF:
             closing = CLOSES_SELF.get(tag, {"p"})
-            for k in range(len(stack) - 1, -1, -1):
+            for k in range(len(stack) - 1 if any(opened[t] > 0 for t in closing) else -1, -1, -1):
                 if stack[k][0] in closing:
                     close(k)
                     break
                 if stack[k][0] not in INLINE and stack[k][0] != "p":
                     break
             within, path = (stack[-1][1], stack[-1][2]) if stack else (None, "")
+        if len(stack) >= MAX_DEPTH:
+            close(MAX_DEPTH - 1)
+            within, path = stack[-1][1], stack[-1][2]
         if tag not in INLINE:
             flush()
         if tag in CONTAINER:
@@ -201,7 +212,8 @@ def read_page(page: str) -> Page:
             at = end.end() if end else len(page)
             continue
         if not attributes.endswith("/") or tag not in ("svg", "path"):
-            if tag in SKIPPED or _beside(tag, attributes):
+            own_header = tag == "header" and opened["article"] > 0  # an article's title, not the page's
+            if tag in SKIPPED and not own_header or _beside(tag, attributes):
                 within = _Skipped(tag, attributes, stack[-1][2] if stack else "", within)
                 skipped.append(within)
             elif tag in MERIT:
@@ -212,6 +224,7 @@ def read_page(page: str) -> Page:
                 elif not any(words & BESIDE for _, words in _names(attributes)):
                     within.article = True
             links += tag == "a"
+            opened[tag] += 1
             stack.append((tag, within, path))
     flush()
     _keep_wrappers(skipped, free, article)

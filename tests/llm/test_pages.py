@@ -1,6 +1,8 @@
 """Main text of pages made up for the test."""
 
-from flightlake.llm.pages import extract_text, text_blocks
+import time
+
+from flightlake.llm.pages import best_container, extract_text, read_page, text_blocks
 
 SCHEMA = "page_id long, url string, html string, path string"
 SHELL = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body class="has-sidebar">
@@ -61,3 +63,27 @@ def test_names_and_forms_around_an_article_do_not_drop_it(spark):
             for i, page in enumerate(pages)]
     found = {r.page_id: r.text.split("\n") for r in extract_text(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {0: whole, 1: whole, 2: [*whole, "Engines"], 3: [*whole, "Related work"], 4: whole, 5: whole, 6: whole}
+
+
+def test_tags_are_read_as_browsers_do():
+    text = lambda page: [t for _, t in text_blocks(page)]
+    assert text('<p>a <img alt="5" screen"> b</p>') == ["a b"]
+    assert text("<p>a <a href='it's>b</a> c</p>") == ["a b c"]
+    assert text('<p>one</p><a href="x>two</a>') == ["one", "two"]  # never closed
+    assert text('<p title="a > b">one</p><p class = \'x">y\' id=z>two</p>') == ["one", "two"]
+    assert text('<p>one</p><a href="x>two</a><p class="y">three</p>') == ["one", "three"]  # closed by the next quote
+    assert text("<p>1 < 2 and 3 > 2</p>") == ["1 < 2 and 3 > 2"]
+
+
+def test_an_article_keeps_its_own_header(spark):
+    page = "<body><header><p>Site</p></header><article><header><h1>Title</h1></header><p>Text of the article.</p></article></body>"
+    rows = [(1, "http://a.example/", page, None)]
+    assert extract_text(spark.createDataFrame(rows, SCHEMA)).first().text == "Title\nText of the article."
+
+
+def test_malformed_pages_take_time_in_proportion():
+    for part in ("<div>x", "<b>x", '<a href="x', "<p><b>x", "<li><i>x</b>", "<table><tr><td>x", "<!-- x", "<div class='sidebar'>x"):
+        begin = time.process_time()
+        found = read_page(part * (1_000_000 // len(part)))
+        best_container(found)
+        assert time.process_time() - begin < 5, part
