@@ -1,10 +1,11 @@
 """Web pages as WARC archives, and one ordered index over all of them.
 
-Archives are written by Spark's own text writer, so they can lie in any store
-that Spark reaches.  Reading an archive gives a run of index entries sorted by
-URL key and time.  The runs are then merged: each task takes one range of keys
-from every run and merges them with a tournament of losers, so the index is in
-order across all tasks and no task holds more than a range.
+Each record is a gzip member of its own, so a reader can seek to the offset that
+the index gives and unpack that record alone.  Reading an archive gives a run of
+index entries sorted by URL key and time.  The runs are then merged: each task
+takes one range of keys from every run and merges them with a tournament of
+losers, so the index is in order across all tasks and no task holds more than a
+range.
 """
 
 from __future__ import annotations
@@ -13,10 +14,13 @@ import base64
 import gzip
 import hashlib
 import io
+import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from flightlake.session import run_folder, written
@@ -34,13 +38,15 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(F.upper(F.concat(*parts)), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def write_archives(pages: DataFrame, folder: str, time_column: str | None = None, records_per_file: int = 20_000) -> None:
-    """Write a record for every page (page_id, url, html) as gzipped WARC files.
+def write_archives(pages: DataFrame, folder: str, time_column: str | None = None, file_bytes: int = 256 << 20) -> None:
+    """Write a record for every page (page_id, url, html) as gzipped WARC files
+    of about ``file_bytes`` at most.
 
     Of equal payloads, the page with the smallest id becomes a response and
     the others revisits that refer to it.  A null html is an empty payload; a
     null url is left out of its record.  Without ``time_column`` all records
-    carry the same crawl time.
+    carry the same crawl time.  The folder's manifest lists the archives of
+    finished tasks; readers go by it, so files of lost ones do not count.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     own = pages.select(
@@ -65,8 +71,25 @@ def write_archives(pages: DataFrame, folder: str, time_column: str | None = None
             name(F.col("first_id")))).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block).cast("string"), F.lit(END), block)
-    (sent.select(record.alias("value")).write.option("lineSep", END).option("compression", "gzip")
-     .option("maxRecordsPerFile", records_per_file).text(folder))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(folder)
+        file, done = None, []
+        for batch in batches:
+            for value in batch.column(0):
+                member = gzip.compress(value.as_py().encode() + END.encode(), 6, mtime=0)
+                if file is None or file.tell() + len(member) > file_bytes:
+                    if file:
+                        file.close()
+                    done.append(f"{uuid.uuid4().hex}.warc.gz")
+                    store.create_dir(f"{root}/archives", recursive=True)
+                    file = store.open_output_stream(f"{root}/archives/{done[-1]}", compression=None)
+                file.write(member)
+        if file:
+            file.close()
+        yield pa.RecordBatch.from_arrays([pa.array(done, pa.string())], ["archive"])
+
+    sent.select(record.alias("value")).mapInArrow(write, "archive string").write.parquet(f"{folder}/manifest")
 
 
 def url_key(url: str) -> str:
@@ -87,19 +110,32 @@ def _headers(stream) -> dict[str, str]:
     return found
 
 
-def read_records(archive: bytes) -> Iterator[tuple[int, dict[str, str], dict[str, str], bytes]]:
-    """(offset, record headers, HTTP headers, payload) of every record of a gzipped archive."""
-    with io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(archive)), 1 << 16) as stream:
-        at = 0
-        while stream.readline():
-            headers = _headers(stream)
-            start = stream.tell()
-            http = _headers(stream)
-            size = int(headers["content-length"]) - (stream.tell() - start)
-            yield at, headers, http, stream.read(size)
-            if stream.read(4) != END.encode():
-                raise ValueError(f"record at {at} does not end where its length says")
-            at = stream.tell()
+def read_members(stream) -> Iterator[tuple[int, bytes]]:
+    """Offset and unpacked content of every gzip member of a stream."""
+    at, data = 0, stream.read(1 << 20)
+    while data:
+        member, parts, size = zlib.decompressobj(31), [], 0
+        while not member.eof:
+            if not data:
+                raise ValueError(f"the record at {at} is cut off")
+            parts.append(member.decompress(data))
+            size += len(data) - len(member.unused_data)
+            data = member.unused_data or stream.read(1 << 20)
+        yield at, b"".join(parts)
+        at += size
+
+
+def read_record(member: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
+    """Record headers, HTTP headers and payload of one record."""
+    stream = io.BytesIO(member)
+    stream.readline()
+    headers = _headers(stream)
+    end = stream.tell() + int(headers["content-length"])
+    http = _headers(stream)
+    payload = stream.read(end - stream.tell())
+    if stream.read() != END.encode():
+        raise ValueError(f"record {headers.get('warc-record-id')} does not end where its length says")
+    return headers, http, payload
 
 
 def _entry(at: int, headers: dict, http: dict, payload: bytes, archive: str) -> tuple:
@@ -115,10 +151,11 @@ def _entry(at: int, headers: dict, http: dict, payload: bytes, archive: str) ->
 def index_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The index entries of every archive, each archive's in order and numbered by ``place``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(folder)
         for batch in batches:
-            for path, content in zip(batch.column(0), batch.column(1)):
-                name = path.as_py().rpartition("/")[2]
-                entries = sorted(_entry(*record, name) for record in read_records(content.as_py()))
+            for name in batch.column(0).to_pylist():
+                with store.open_input_stream(f"{root}/archives/{name}", compression=None) as stream:
+                    entries = sorted(_entry(at, *read_record(member), name) for at, member in read_members(stream))
                 for at in range(0, len(entries), 10_000):
                     part = entries[at : at + 10_000]
                     columns = [*map(list, zip(*part)), list(range(at, at + len(part)))]
@@ -126,7 +163,8 @@ def index_runs(spark: SparkSession, folder: str) -> DataFrame:
 
     text, number = pa.string(), pa.int64()
     fields = pa.schema([(c.split()[0], number if c.split()[1] == "long" else text) for c in f"{INDEX}, place long".split(", ")])
-    return spark.read.format("binaryFile").load(folder).select("path", "content").mapInArrow(run, f"{INDEX}, place long")
+    archives = spark.read.schema("archive string").parquet(f"{folder}/manifest")
+    return archives.repartition(max(1, archives.count())).mapInArrow(run, f"{INDEX}, place long")
 
 
 def merged(runs: list[list]) -> Iterator[tuple[int, int]]:

@@ -26,16 +26,22 @@ def test_every_page_comes_back(spark):
         assert (r.record_type, r.refers_to) == (("response", None) if first == page_id else ("revisit", first))
 
 
-def test_payloads_can_be_read_at_their_offsets(spark):
+def test_one_record_can_be_read_at_its_offset(spark):
     folder = run_folder(spark, "archives_test")
-    archives.write_archives(spark.createDataFrame(PAGES, SCHEMA).coalesce(1), folder)
+    archives.write_archives(spark.createDataFrame(PAGES, SCHEMA).coalesce(1), folder, file_bytes=700)
     html = {p: h or "" for p, _, h, _ in PAGES}
-    for entry in archives.index_runs(spark, folder).collect():
-        with gzip.open(f"{folder.removeprefix('file://')}/{entry.archive}") as f:
+    entries = archives.index_runs(spark, folder).collect()
+    assert len(entries) == len(PAGES) and 1 < len({e.archive for e in entries}) < len(PAGES)
+    for entry in entries:
+        with open(f"{folder.removeprefix('file://')}/archives/{entry.archive}", "rb") as f:
             f.seek(entry.offset)
-            assert f.readline() == b"WARC/1.1\r\n"
-            if entry.record_type == "response":
-                assert html[entry.page_id].encode() in f.read()
+            _, member = next(archives.read_members(f))
+        assert member.startswith(b"WARC/1.1\r\n")
+        headers, _, payload = archives.read_record(member)
+        assert headers["warc-record-id"] == f"<urn:page:{entry.page_id}>"
+        assert payload.decode() == (html[entry.page_id] if entry.record_type == "response" else "")
+    whole = gzip.open(f"{folder.removeprefix('file://')}/archives/{entries[0].archive}").read()
+    assert whole.count(b"WARC/1.1\r\nWARC-Type") == sum(e.archive == entries[0].archive for e in entries)
 
 
 def test_index_is_in_order_across_tasks(spark):
