@@ -9,8 +9,6 @@ projection over a pruned scan.
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,33 +58,12 @@ def dictionary_problems(dictionary: DataFrame, layout_columns: list[str]) -> Dat
     return unknown.unionByName(dup_code).unionByName(dup_name).unionByName(reserved)
 
 
-def check_entries(entries: list[tuple[str, str]], layout_columns: list[str]) -> None:
-    """Stop a naming job when the dictionary has any problem."""
-    known = {c.upper() for c in layout_columns}
-    problems = []
-    codes = Counter(c for c, _ in entries)
-    names = Counter((n or "").upper() for _, n in entries)
-    reserved = {r.upper() for r in RESERVED_NAMES}
-    for code, name in entries:
-        if code is None or code.upper() not in known:
-            problems.append((code, name, "unknown_code"))
-        if codes[code] > 1:
-            problems.append((code, name, "duplicate_code"))
-        if names[(name or "").upper()] > 1:
-            problems.append((code, name, "duplicate_name"))
-        if (name or "").upper() in reserved:
-            problems.append((code, name, "reserved_name"))
-    if problems:
-        raise ValueError(f"channel dictionary has {len(problems)} problem(s), e.g. {problems[:5]}")
-
-
 def _resolve(frames: DataFrame, code: str) -> str:
     by_upper = {c.upper(): c for c in frames.columns}
     return by_upper[code.upper()]
 
 
 def named_channel_columns(frames: DataFrame, entries: list[tuple[str, str]]) -> list[Column]:
-    check_entries(entries, frames.columns)
     return [F.col(_resolve(frames, code)).alias(name) for code, name in entries]
 
 

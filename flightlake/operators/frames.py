@@ -90,8 +90,16 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def value_counts(frames: DataFrame, names: list[str]) -> dict[str, int]:
-    """How many rows hold a value in each column: one number per column, from one scan."""
-    return frames.agg(*[F.count(c).alias(c) for c in names]).first().asDict() if names else {}
+    """How many rows hold a value in each column: one number per column.
+
+    Columns are counted in groups narrow enough for compiled code and batched
+    reads; together they are read once.
+    """
+    chunks = in_chunks(names, columns=1)
+    if not chunks:
+        return {}
+    parts = [frames.agg(F.array(*[F.count(c) for c in chunk]).alias("counts")).withColumn("chunk", F.lit(k)) for k, chunk in enumerate(chunks)]
+    return {name: n for row in _union(parts).collect() for name, n in zip(chunks[row["chunk"]], row["counts"])}
 
 
 def channel_null_profile(frames: DataFrame) -> DataFrame:
@@ -110,17 +118,15 @@ def channel_null_profile(frames: DataFrame) -> DataFrame:
         [(c, rows, held[c], empty.get(c, 0)) for c in names], "column_name string, rows long, non_null long, empty_text long")
 
 
-def _channel_structs(frames: DataFrame, entries: list[tuple[str, str]], with_text: bool) -> Column:
+def _channel_structs(frames: DataFrame, entries: list[tuple[str, str]]) -> Column:
     types = {f.name.upper(): (f.name, f.dataType) for f in frames.schema.fields}
     items = []
     for code, name in entries:
         col_name, dtype = types[code.upper()]
         c = F.col(col_name)
-        fields = [F.lit(name).alias("channel"), X.numeric_value(c, dtype).alias("value_num")]
-        if with_text:
-            fields.append((c if isinstance(dtype, T.StringType) else F.lit(None).cast("string")).alias("value_text"))
-            fields.append(c.isNotNull().alias("present"))
-        items.append(F.struct(*fields))
+        text = c if isinstance(dtype, T.StringType) else F.lit(None).cast("string")
+        items.append(F.struct(F.lit(name).alias("channel"), X.numeric_value(c, dtype).alias("value_num"),
+                              text.alias("value_text"), c.isNotNull().alias("present")))
     return F.array(*items)
 
 
@@ -134,23 +140,21 @@ def channel_numeric_stats(frames: DataFrame, entries: list[tuple[str, str]]) ->
     """Per named channel: count, min, max, mean and sample deviation of its
     values read as numbers.
 
-    Per chunk of channels, each frame's numeric values are unpivoted inside
-    the task (nulls dropped first) and aggregated per channel with map-side
-    partial aggregation.  Channels without any number keep a row with n 0.
+    Columns are summed up side by side, so no frame is turned into a row per
+    channel.  Channels without any number keep a row with n 0.
     """
     names = frames.sparkSession.createDataFrame([(n,) for _, n in entries], "channel string")
-    entries = channels_with_values(frames, entries)
-    if not entries:
-        return names.select(F.col("channel").alias("name"), F.lit(0).cast("long").alias("n"),
-                            *[F.lit(None).cast("double").alias(c) for c in ("min", "max", "mean", "stddev")])
+    types = {f.name.upper(): (f.name, f.dataType) for f in frames.schema.fields}
     parts = []
-    for chunk in _chunks(entries):
-        arr = _channel_structs(frames, chunk, with_text=False)
-        values = frames.select(F.inline(F.filter(arr, lambda v: v["value_num"].isNotNull())))
-        parts.append(values.groupBy("channel").agg(
-            F.count("value_num").alias("n"), F.min("value_num").alias("min"), F.max("value_num").alias("max"),
-            F.avg("value_num").alias("mean"), F.stddev_samp("value_num").alias("stddev")))
-    stats = names.join(_union(parts), "channel", "left")
+    for chunk in in_chunks(channels_with_values(frames, entries), columns=5):
+        values = frames.select(*[X.numeric_value(F.col(types[code.upper()][0]), types[code.upper()][1]).alias(f"v{i}") for i, (code, _) in enumerate(chunk)])
+        sums = {"n": F.count, "min": F.min, "max": F.max, "mean": F.avg, "stddev": F.stddev_samp}
+        one = values.agg(*[f(f"v{i}").alias(f"{s}{i}") for i in range(len(chunk)) for s, f in sums.items()])
+        parts.append(one.select(F.inline(F.array(*[F.struct(F.lit(name).alias("channel"), *[F.col(f"{s}{i}").alias(s) for s in sums])
+                                                   for i, (_, name) in enumerate(chunk)]))))
+    if not parts:
+        parts = [frames.sparkSession.createDataFrame([], "channel string, n long, min double, max double, mean double, stddev double")]
+    stats = names.join(F.broadcast(_union(parts)), "channel", "left")
     return stats.select(F.col("channel").alias("name"), F.coalesce("n", F.lit(0)).alias("n"),
                         "min", "max", "mean", "stddev")
 
@@ -158,8 +162,8 @@ def channel_numeric_stats(frames: DataFrame, entries: list[tuple[str, str]]) ->
 def frames_long_format(frames: DataFrame, entries: list[tuple[str, str]]) -> DataFrame:
     """One row per frame and named channel holding a value."""
     parts = []
-    for chunk in _chunks(entries):
-        present = F.filter(_channel_structs(frames, chunk, with_text=True), lambda v: v["present"])
+    for chunk in _chunks(channels_with_values(frames, entries) or entries[:1]):
+        present = F.filter(_channel_structs(frames, chunk), lambda v: v["present"])
         parts.append(frames.select(FLIGHT_KEY, OFFSET, F.inline(present)))
     return _union(parts).select(FLIGHT_KEY, OFFSET, "channel", "value_num", "value_text")
 
@@ -168,8 +172,9 @@ def non_numeric_values(frames: DataFrame, prefix: str = "LP") -> DataFrame:
     """Text values of text channels that are not decimal numbers, counted."""
     text_cols = [f.name for f in frames.schema.fields
                  if isinstance(f.dataType, T.StringType) and f.name.upper().startswith(prefix)]
+    held = [c for c, n in value_counts(frames, text_cols).items() if n] or text_cols[:1]
     parts = []
-    for chunk in _chunks(text_cols):
+    for chunk in _chunks(held):
         arr = F.array(*[F.struct(F.lit(c).alias("code"), F.col(c).alias("value")) for c in chunk])
         odd = F.filter(arr, lambda v: v["value"].isNotNull() & X.decimal_text(v["value"]).isNull())
         parts.append(frames.select(F.inline(odd)))

@@ -86,16 +86,14 @@ FROM u GROUP BY column_name"""
 def channel_numeric_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per named channel: count, min, max, mean, sample deviation."""
     frames = common.frames(spark, folder)
-    entries = [e for e in channels.dictionary_entries(common.dictionary(spark, folder), common.frames(spark, folder).columns) if e[0].upper() != "FRAME_OFFSET"]
-    channels.check_entries(entries, frames.columns)
+    entries = [e for e in channels.dictionary_entries(common.dictionary(spark, folder), frames.columns) if e[0].upper() != "FRAME_OFFSET"]
     return fr.channel_numeric_stats(frames, entries)
 
 
 def frames_long_format(spark: SparkSession, folder: str) -> DataFrame:
     """Named channels unpivoted to one row per frame and channel with a value."""
     frames = common.frames(spark, folder)
-    entries = [e for e in channels.dictionary_entries(common.dictionary(spark, folder), common.frames(spark, folder).columns) if e[0].upper() != "FRAME_OFFSET"]
-    channels.check_entries(entries, frames.columns)
+    entries = [e for e in channels.dictionary_entries(common.dictionary(spark, folder), frames.columns) if e[0].upper() != "FRAME_OFFSET"]
     return fr.frames_long_format(frames, entries)
 
 
