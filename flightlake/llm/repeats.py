@@ -36,6 +36,7 @@ WINDOW = 100
 ANCHOR = 40
 REACH = (WINDOW - ANCHOR) // 2
 KEY = ANCHOR + REACH
+TASK_ROWS = 500_000  # rows that a task looks at together, more only if they share an anchor
 _LOW = np.uint64(0xFFFFFFFF)
 
 RUN = "anchor long, content long, id long, start long, windows int, lead int, kind int"
@@ -102,14 +103,32 @@ def document_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "start": start - b.offsets[text], "windows": count, "lead": lead, "kind": np.full(len(text), FIRST)}), fields)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Tables of about ``rows`` rows from batches sorted by their first column, which no group of equal keys spans."""
+    held, n, enough = [], 0, rows
+    for batch in batches:
+        held.append(batch)
+        n += len(batch)
+        if n < enough:
+            continue
+        table = pa.Table.from_batches(held)
+        keys = table.column(0).to_numpy()
+        if cut := int(np.searchsorted(keys, keys[-1])):
+            yield table.slice(0, cut)
+            held, n = table.slice(cut).to_batches(), len(table) - cut
+        enough = max(rows, 2 * n)  # a large group is not looked through with every batch
+    if n:
+        yield pa.Table.from_batches(held)
+
+
 def settled_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of all runs with the same anchors: the repeats, and those earliest of
     their content that share an anchor with other contents."""
-    parts = [b for b in batches if len(b)]
-    if not parts:
-        return
-    whole = pa.Table.from_batches(parts)
-    table = {c: whole.column(c).to_numpy() for c in whole.schema.names}
+    for whole in whole_groups(batches, TASK_ROWS):
+        yield from _settled_among({c: whole.column(c).to_numpy() for c in whole.schema.names})
+
+
+def _settled_among(table: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     done = table["kind"] == SETTLED
     rest = settle({k: v[~done] for k, v in table.items()})
     first, anchor = rest["kind"] == FIRST, rest["anchor"]
@@ -209,10 +228,11 @@ SPAN = "id long, start long, windows int"
 
 def repeated_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The repeated windows of pieces, among those with the same key."""
-    parts = [b for b in batches if len(b)]
-    if not parts:
-        return
-    table = pa.Table.from_batches(parts)
+    for table in whole_groups(batches, TASK_ROWS // 10):
+        yield from _repeated_among(table)
+
+
+def _repeated_among(table: pa.Table) -> Iterator[pa.RecordBatch]:
     key, ids, start, lead = (table.column(k).to_numpy() for k in range(4))
     order = np.lexsort((start, ids, key))
     _, group, counts = np.unique(key[order], return_inverse=True, return_counts=True)
@@ -260,11 +280,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     sent = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     # Settled runs need no others, so a passage in very many documents does not gather in one task.
     place = F.when(F.col("kind") == SETTLED, F.xxhash64("id", "start")).otherwise(F.col("anchor"))
-    found = written(sent.mapInArrow(document_runs, RUN).repartition(place).mapInArrow(settled_runs, RUN), "runs")
+    found = written(sent.mapInArrow(document_runs, RUN).repartition(place).sortWithinPartitions("anchor").mapInArrow(settled_runs, RUN), "runs")
     lists = lambda *names: [F.collect_list(n).alias(n) for n in names]
     open_runs = found.where(F.col("kind") == FIRST).groupBy("id").agg(*lists("start", "windows", "lead"))
     cut = sent.join(open_runs, "id").select("id", "text", "start", "windows", "lead").mapInArrow(pieces_of_runs, PIECE)
-    partly = written(cut.repartition("key").mapInArrow(repeated_pieces, SPAN), "repeated_windows")
+    partly = written(cut.repartition("key").sortWithinPartitions("key").mapInArrow(repeated_pieces, SPAN), "repeated_windows")
     spans = (found.where(F.col("kind") == SETTLED).select("id", "start", "windows").union(partly)
              .groupBy("id").agg(*lists("start", "windows")))
     return (sent.join(spans, "id", "left").select("id", "text", "start", "windows")

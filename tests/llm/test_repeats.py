@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pytest
 
 from corpus_rows import SCHEMA, documents
+from flightlake.llm import repeats
 from flightlake.llm.repeats import WINDOW, remove_repeats, repeated_windows
 
 
@@ -23,7 +25,9 @@ def plain_spans(rows):
     return found
 
 
-def test_spans_equal_a_plain_search(spark):
+@pytest.mark.parametrize("task_rows", [500_000, 50])
+def test_spans_equal_a_plain_search(spark, monkeypatch, task_rows):
+    monkeypatch.setattr(repeats, "TASK_ROWS", task_rows)
     r = random.Random(6)
     rows = [row for row in documents(n=30) if len(row[1] or "") < 20000]
     passages = ["".join(r.choice("abcdé fgh") for _ in range(n)) for n in (90, 99, 100, 101, 140, 700)]
