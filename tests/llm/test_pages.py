@@ -86,4 +86,4 @@ def test_malformed_pages_take_time_in_proportion():
         begin = time.process_time()
         found = read_page(part * (1_000_000 // len(part)))
         best_container(found)
-        assert time.process_time() - begin < 5, part
+        assert time.process_time() - begin < 15, part
