@@ -63,14 +63,19 @@ def _resolve(frames: DataFrame, code: str) -> str:
     return by_upper[code.upper()]
 
 
-def named_channel_columns(frames: DataFrame, entries: list[tuple[str, str]]) -> list[Column]:
-    return [F.col(_resolve(frames, code)).alias(name) for code, name in entries]
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def named_channels(entries: list[tuple[str, str]]) -> list[str]:
+    """An SQL expression for each channel under its name: a thousand texts are planned far sooner than column objects."""
+    return [f"{_quoted(code)} AS {_quoted(name)}" for code, name in entries]
 
 
 def name_channels(frames: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Frames with the dictionary's channels, renamed, in dictionary order."""
     entries = dictionary_entries(dictionary, frames.columns)
-    return frames.select(F.col(FLIGHT_KEY), *named_channel_columns(frames, entries))
+    return frames.selectExpr(FLIGHT_KEY, *named_channels(entries))
 
 
 def n1_expression(frames: DataFrame, pos: Column, count: Column,
@@ -107,8 +112,7 @@ def join_configurations(frames: DataFrame, configurations: DataFrame) -> DataFra
     conf = configurations.select(*CONFIG_COLUMNS)
     # The frame key and the configuration key differ only in case, which
     # Spark treats as the same name; the frame side's copy is renamed.
-    keyed = frames.select(*[F.col(c).alias(FRAME_FLIGHT) if c == FLIGHT_KEY else F.col(c)
-                            for c in frames.columns])
+    keyed = frames.withColumnRenamed(FLIGHT_KEY, FRAME_FLIGHT)
     joined = join_small(keyed, conf, F.col(FRAME_FLIGHT) == F.col("adi_flight_record_number"))
     return joined.drop(FRAME_FLIGHT)
 
@@ -117,14 +121,11 @@ def engine_timeseries(frames: DataFrame, configurations: DataFrame, dictionary:
                       routes: dict[tuple[int, int], str] = N1_ROUTES) -> DataFrame:
     """The main query: configuration columns, named channels, then N1."""
     entries = dictionary_entries(dictionary, frames.columns)
-    channels = named_channel_columns(frames, entries)
-    routed = {_resolve(frames, c) for c in routes.values()}
-    named = {_resolve(frames, c) for c, _ in entries}
-    needed = sorted(routed | named | {FLIGHT_KEY}, key=frames.columns.index)
-    pruned = frames.select(*needed)
+    needed = {c.upper() for c in (*routes.values(), *(code for code, _ in entries), FLIGHT_KEY)}
+    pruned = frames.selectExpr(*[_quoted(c) for c in frames.columns if c.upper() in needed])
     joined = join_configurations(pruned, configurations)
     n1 = n1_expression(pruned, F.col("engine_pos"), F.col("engine_pos_count"), routes)
-    return joined.select(*[F.col(c) for c in CONFIG_COLUMNS], *channels, n1.alias(N1))
+    return joined.withColumn(N1, n1).selectExpr(*CONFIG_COLUMNS, *named_channels(entries), N1)
 
 
 def engine_n1_timeseries(frames: DataFrame, configurations: DataFrame,

@@ -7,11 +7,11 @@ matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions import text as X
-from flightlake.layouts import AIRCRAFT_TYPE_FIELDS, ENGINE_INFO_FIELDS
+from flightlake.layouts import AIRCRAFT_TYPE_FIELDS, CONFIG_COLUMNS, ENGINE_INFO_FIELDS
 from flightlake.operators.joins import join_small
 
 ACTIVE_FLAG = "N"
@@ -30,15 +30,29 @@ def flight_engine_types(records: DataFrame, types: DataFrame) -> DataFrame:
     return join_small(records, t, "AIRCRAFT_TYPE").select(*ENGINE_INFO_FIELDS, "NO_OF_ENGS")
 
 
-def engine_configurations(records: DataFrame, types: DataFrame) -> DataFrame:
-    """Distinct (ffd_id, flight, engine position, engine count) of records
-    of active types; a non-integer position becomes null."""
-    return flight_engine_types(records, types).select(
+def _configuration() -> list[Column]:
+    """Configuration columns of an engine record joined to its type; a non-integer position becomes null."""
+    return [
         F.col("FFD_ID").alias("ffd_id"),
         F.col("ADI_FLIGHT_RECORD_NUMBER").alias("adi_flight_record_number"),
         X.integer_text(F.col("ENGINE_POSITION"), "int").alias("engine_pos"),
         F.col("NO_OF_ENGS").alias("engine_pos_count"),
-    ).distinct()
+    ]
+
+
+def engine_configurations(records: DataFrame, types: DataFrame) -> DataFrame:
+    """Distinct (ffd_id, flight, engine position, engine count) of records
+    of active types; a non-integer position becomes null."""
+    return flight_engine_types(records, types).select(*_configuration()).distinct()
+
+
+def configurations_since(records: DataFrame, types: DataFrame) -> DataFrame:
+    """The engine configurations with ``known_at``: when the first record and
+    type that give one had both arrived.  It is null if an arrival has no time."""
+    t = active_types(types).select(F.col("AIRCRFT_TYP_CD").alias("AIRCRAFT_TYPE"), "NO_OF_ENGS", F.col("received_at").alias("_type_at"))
+    at = F.when(F.col("received_at").isNotNull() & F.col("_type_at").isNotNull(), F.greatest("received_at", "_type_at"))
+    return (join_small(records, t, "AIRCRAFT_TYPE").select(*_configuration(), at.alias("_at"))
+            .groupBy(*CONFIG_COLUMNS).agg(F.min("_at").alias("known_at")))
 
 
 def type_conflicts(types: DataFrame) -> DataFrame:
