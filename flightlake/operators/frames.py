@@ -24,6 +24,8 @@ from flightlake.session import materialise
 # enough to compile; together the chunks read each column once.
 CHUNK = 50
 COMPILED_COLUMNS = 100
+# Frames that a task compares at full width.
+TASK_FRAMES = 20_000
 
 
 def frames_after(frames: DataFrame, bound: float) -> DataFrame:
@@ -36,8 +38,29 @@ def distinct_offsets(frames: DataFrame) -> DataFrame:
 
 
 def dedup_frames(frames: DataFrame) -> DataFrame:
-    """Distinct frame rows over all columns, nulls equal, text exact."""
-    return frames.distinct()
+    """Distinct frame rows over all columns, nulls equal, text exact.
+
+    Copies share their flight and offset, so a frame that is alone there stays
+    where it is.  Only the others are compared at full width, in tasks of
+    ``TASK_FRAMES``: a row of so many columns takes some 10 KB of memory,
+    however well it is compressed in files.
+    """
+    pos = [FLIGHT_KEY, OFFSET]
+    counts = materialise(frames.groupBy(*pos).agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1"))
+    rows = counts.agg(F.sum("rows")).first()[0]
+    if not rows:
+        return frames
+    if not fits_broadcast(counts):
+        return _distinct(frames, frames.count())
+    small = F.broadcast(counts.select(*pos))
+    on = [frames[c].eqNullSafe(small[c]) for c in pos]
+    return frames.join(small, on, "left_anti").union(_distinct(frames.join(small, on, "left_semi"), rows))
+
+
+def _distinct(frames: DataFrame, rows: int) -> DataFrame:
+    """Distinct rows of about ``rows`` wide ones, dealt by their content so that each task holds few."""
+    content = F.xxhash64(*[frames[c] for c in frames.columns])
+    return frames.withColumn("_content", content).repartition(-(-rows // TASK_FRAMES), "_content").distinct().drop("_content")
 
 
 def duplicate_frames(frames: DataFrame) -> DataFrame:

@@ -168,6 +168,16 @@ def test_dedup_keeps_rows_differing_only_in_spaces(spark):
     assert sorted(set(rows), key=str) == [tuple(r) for r in got]
 
 
+def test_dedup_compares_few_frames_in_a_task(spark, monkeypatch):
+    from flightlake.operators import frames
+
+    monkeypatch.setattr(frames, "TASK_FRAMES", 20, raising=False)
+    rows = [("F", i / 2, "a") for i in range(200)] * 2 + [("F", None, str(i)) for i in range(200)] + [("G", 0.0, "a"), ("G", -0.0, "a")]
+    found = frames.dedup_frames(spark.createDataFrame(rows, "ADI_FLIGHT_RECORD_NUMBER string, FRAME_OFFSET double, x string"))
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, set(rows[200:-1])))
+    assert max(r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()) < 60
+
+
 def test_engine_split_needs_two_positions(spark):
     rows = [("F", "a", 1, 2, 0.0, 80.0), ("F", "b", 2, 2, 0.0, 83.0), ("F", "a", 1, 2, 1.0, 80.0),
             ("F", "c", 1, 2, 1.0, 90.0), ("F", "b", 2, 2, 2.0, None)]
