@@ -264,7 +264,7 @@ def recorder_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     frames = common.frames(spark, folder)
     layout = recorder.layout_of(frames)
     target = run_folder(spark, "frames_csv")
-    recorder.write_wide_csv(frames, target)
+    recorder.write_wide_csv(frames, target, compression="gzip")
     return recorder.read_wide_csv(spark, target, layout)
 
 

@@ -41,3 +41,15 @@ def test_recordings_get_their_number_from_the_path(spark, data_dir, tmp_path):
     (other / "part.csv").write_text(part.read_text().replace("LP1177", "LP1176", 1))
     with pytest.raises(Exception, match="(?i)header"):
         recorder.read_recording_files(spark, str(tmp_path / "other"), layout, number).write.format("noop").mode("overwrite").save()
+
+
+def test_compressed_recordings_are_small_and_read_alike(spark, data_dir, tmp_path):
+    frames = spark.read.parquet(f"{data_dir}/sf0.001/recorder_frames.parquet").limit(200).coalesce(1)
+    layout, size = recorder.layout_of(frames), {}
+    for kind in ("none", "gzip"):
+        folder = tmp_path / kind
+        recorder.write_wide_csv(frames, str(folder), compression=kind)
+        size[kind] = sum(f.stat().st_size for f in folder.glob("part-*"))
+    assert size["gzip"] * 4 < size["none"]
+    plain, packed = (sorted(map(str, recorder.read_wide_csv(spark, str(tmp_path / k), layout).collect())) for k in size)
+    assert plain == packed and len(packed) == min(200, frames.count())
