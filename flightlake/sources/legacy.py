@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from flightlake.functions import text as X
 from flightlake.layouts import LEGACY_FRAME_COLUMNS
+from flightlake.session import few_listing_tasks
 
 TEXT_TABLE_SCHEMA = T.StructType(
     [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType())]
@@ -72,5 +73,6 @@ def write_files(lines: DataFrame, folder: str) -> None:
 def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """The text files below ``folder`` with header names and inferred types.
     A cell ``N/A`` is a missing value, so it does not turn its column into text."""
-    return (spark.read.option("header", "true").option("inferSchema", "true").option("nullValue", "N/A")
-            .option("recursiveFileLookup", "true").csv(folder))
+    with few_listing_tasks(spark):
+        return (spark.read.option("header", "true").option("inferSchema", "true").option("nullValue", "N/A")
+                .option("recursiveFileLookup", "true").csv(folder))

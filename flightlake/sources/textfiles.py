@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightlake.session import written
+from flightlake.session import few_listing_tasks, written
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,10 +16,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     read in blocks by many tasks: a line's number is its place in its block
     plus the lines of the blocks before, of which only the counts move.
     """
+    with few_listing_tasks(spark):
+        files = spark.read.option("recursiveFileLookup", "true").text(folder)
     rows = written(
-        spark.read.option("recursiveFileLookup", "true").text(folder)
-        .select(F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")), "text_lines")
+        files.select(F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")), "text_lines")
     counts = rows.groupBy("source_file", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     upto = Window.partitionBy("source_file").orderBy("block")
     blocks = counts.select("source_file", "block", (F.sum("n").over(upto) - F.col("n") - F.col("first")).alias("shift"))

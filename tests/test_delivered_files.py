@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlake.layouts import FLIGHT_KEY
+from flightlake.session import LISTING_TASKS
 from flightlake.sources import recorder
 from flightlake.sources.textfiles import read_lines
 
@@ -24,6 +25,26 @@ def test_lines_are_numbered_across_blocks(spark, tmp_path):
                      *(("b.txt", i + 1, f"line {i}") for i in range(500))]
 
 
+def test_a_task_lists_many_folders(spark, tmp_path):
+    context = spark.sparkContext
+    most = 4 * context.defaultParallelism
+    folders = max(40, most + 10)
+    for i in range(folders):
+        (tmp_path / "in" / f"name={i}").mkdir(parents=True)
+        (tmp_path / "in" / f"name={i}" / "part.txt").write_text(f"line {i}\n")
+    before = spark.conf.get(LISTING_TASKS)
+    context.setJobGroup("listing", "read many folders")
+    try:
+        rows = read_lines(spark, str(tmp_path / "in")).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(r.line for r in rows) == sorted(f"line {i}" for i in range(folders))
+    assert spark.conf.get(LISTING_TASKS) == before
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= most
+
+
 def test_recordings_get_their_number_from_the_path(spark, data_dir, tmp_path):
     frames = spark.read.parquet(f"{data_dir}/sf0.001/recorder_frames.parquet").limit(3)
     layout = recorder.layout_of(frames)
