@@ -82,7 +82,7 @@ class ChunkTable:
         self.width = 2 if self.model.get_vocab_size() <= 1 << 16 else 4
         with open(path, encoding="utf-8") as f:
             self.cuts = spaces_begin_chunks(json.load(f))
-        self.table = IdTable(lambda texts: [e.ids for e in self.model.encode_batch_fast(texts, add_special_tokens=False)], TABLE_CHUNKS)
+        self.table = IdTable(lambda texts: (e.ids for e in self.model.encode_batch_fast(texts, add_special_tokens=False)), TABLE_CHUNKS)
 
     def encode(self, b: Block) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a block's texts laid end to end, and each text's offsets among them."""

@@ -11,9 +11,9 @@ made up that share such a hash; where words are told apart, ``numbers`` and
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -143,12 +143,12 @@ def word_hashes(b: Block, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 class IdTable:
     """Token ids of the distinct strings met so far.
 
-    ``encode`` gives the ids of a list of strings.  The table starts anew when it
+    ``encode`` gives the ids of each string of a list, in order.  The table starts anew when it
     would hold more than ``limit`` strings, so its memory is bounded; they are
     then encoded again when met.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int) -> None:
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], limit: int) -> None:
         self.encode, self.limit = encode, limit
         self._clear()
 
@@ -157,21 +157,30 @@ class IdTable:
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def _learn(self, new: list[bytes]) -> None:
-        found = self.encode([s.decode() for s in new])
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        sizes: list[int] = []
+
+        def measured() -> Iterator[list[int]]:
+            for ids in self.encode([s.decode() for s in new]):
+                sizes.append(len(ids))
+                yield ids
+
+        found = np.fromiter(chain.from_iterable(measured()), np.uint32)
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(sizes)))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))))
+        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(sizes, dtype=np.int64)))
+        self.ids = np.concatenate((self.ids, found))
 
     def lookup(self, b: Block, starts: np.ndarray, ends: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ranges of a block laid end to end, and each text's
         offsets among them.  ``at`` are each text's offsets among the ranges."""
         number, distinct = b.numbers(starts, ends)
-        distinct = distinct.to_pylist()
+        distinct = distinct.to_numpy(zero_copy_only=False).tolist()  # far faster than to_pylist
         if len(self.known) + len(distinct) > self.limit:
             self._clear()
-        if new := [s for s in distinct if s not in self.known]:
-            self._learn(new)
-        place = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[number]
+        place = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(place < 0)
+        if len(new):
+            place[new] = len(self.known) + np.arange(len(new))
+            self._learn([distinct[k] for k in new.tolist()])
+        place = place[number]
         sizes = self.starts[place + 1] - self.starts[place]
         return self.ids[ragged(self.starts[place], sizes)], np.concatenate(([0], np.cumsum(sizes)))[at]

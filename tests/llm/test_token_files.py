@@ -9,7 +9,7 @@ import pytest
 
 from corpus_rows import SCHEMA, documents
 from flightlake.llm import tokenfiles
-from flightlake.llm.words import blocks
+from flightlake.llm.words import IdTable, blocks
 from flightlake.session import run_folder
 
 
@@ -53,6 +53,26 @@ def test_chunks_give_the_ids_of_whole_texts(tokenizer, monkeypatch):
             assert ids[at[k] : at[k + 1]].tolist() == table.model.encode(texts[b.first + k], add_special_tokens=False).ids
 
 
+def test_new_strings_are_encoded_one_at_a_time():
+    met, waiting = [], []
+
+    def encode(strings):
+        for s in strings:
+            met.append(s)
+            waiting.append(s)
+            yield [len(s)] * len(s)
+            waiting.remove(s)
+            assert not waiting
+
+    table = IdTable(encode, 4)
+    for text, new in (("a bb a", ["a", "bb"]), ("bb ccc", ["ccc"]), ("a dddd ccc", ["a", "dddd", "ccc"]), ("a", [])):
+        met.clear()
+        b = next(blocks(pa.array([text, None])))
+        ids, at = table.lookup(b, *b.words())
+        assert ids.tolist() == [len(w) for w in text.split() for _ in w] and at.tolist() == [0, len(ids), len(ids)]
+        assert met == new
+
+
 def test_only_tokenizers_that_allow_it_read_chunks():
     level = {"type": "ByteLevel", "add_prefix_space": False}
     assert tokenfiles.spaces_begin_chunks({"pre_tokenizer": level})
