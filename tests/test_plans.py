@@ -18,6 +18,13 @@ def test_n1_timeseries_plan(spark, data_dir):
     assert read.count(":") <= 8, read
 
 
+def test_wide_frames_are_joined_as_they_are_read(spark, data_dir):
+    lines = _plan(timeseries.engine_timeseries(spark, f"{data_dir}/sf0.001")).splitlines()
+    join = next(i for i, line in enumerate(lines) if "BroadcastHashJoin" in line)
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "recorder_frames" in line)
+    assert join < scan and not [line for line in lines[join:scan] if "- Project" in line]
+
+
 def test_broadcast_bound_is_respected(spark, data_dir):
     # Over the bound the side is not broadcast; Spark's own estimate-based
     # broadcast is switched off so only the measured bound decides.
