@@ -112,6 +112,15 @@ def test_a_bad_cell_fails_the_load_whatever_is_selected(spark, data_dir, scratch
         recorder.read_wide_csv(spark, scratch + "/csv", layout).select("LP0").collect()
 
 
+def test_loaded_csv_is_checked_but_not_stored_again(spark, data_dir, scratch):
+    rows = feeds.read_table(spark, f"{data_dir}/sf0.001", "recorder_frames").limit(3).withColumn("LP2", F.lit("made-up\ntext"))
+    recorder.write_wide_csv(rows, scratch + "/csv")
+    back = recorder.read_wide_csv(spark, scratch + "/csv", recorder.layout_of(rows))
+    files = back.inputFiles()
+    assert files and all(f"{scratch}/csv/" in f for f in files)
+    assert back.count() == 3 and [r.LP2 for r in back.select("LP2").collect()] == ["made-up\ntext"] * 3
+
+
 def test_work_folder_of_a_cluster_must_be_named():
     class Cluster:
         class conf:
